@@ -12,13 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators import flatten as FL
+from postlake.operators import maintenance as MT
+from postlake.operators import merge as MG
 from postlake.operators import quality as QY
+from postlake.operators import replay as RP
+from postlake.operators import summary as SM
 from postlake.operators import validate as VAL
 from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
+from postlake.plans import pipelines as PL
 from postlake.plans import views as W
+from postlake.schema import EXPORT, FLAT_COLUMNS, RAW_FIELDS, STORED, VALID_RECORD
+from postlake.session import run_folder
+from postlake.sinks import exports as EX
+from postlake.sinks import lake as SK
+from postlake.sources import lake as LK
 from postlake.sources import landed as L
 from postlake.sources import tables as T
+from postlake.streaming import jobs as ST
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,3 +292,144 @@ def flatten_clean(spark, tables_dir):
 
 def flatten_export(spark, tables_dir):
     return FL.flatten_export(VAL.validate_raw(_landed(spark, tables_dir)))
+
+
+# ------------------------------------------------------- summaries and upkeep
+
+def batch_summary(spark, tables_dir):
+    return SM.batch_summary(_posts(spark, tables_dir))
+
+
+def batch_language_distribution(spark, tables_dir):
+    return SM.batch_language_distribution(_posts(spark, tables_dir))
+
+
+def batch_top_hashtags(spark, tables_dir):
+    return SM.batch_top_hashtags(_posts(spark, tables_dir)).drop("rank")
+
+
+def storage_stats(spark, tables_dir):
+    return MT.storage_stats(T.lake_objects(spark, tables_dir))
+
+
+def retention_cleanup(spark, tables_dir):
+    """Dry run: candidates are counted, nothing is deleted."""
+    return MT.retention_cleanup(T.lake_objects(spark, tables_dir))
+
+
+def archive_plan(spark, tables_dir):
+    return MT.archive_plan(T.lake_objects(spark, tables_dir))
+
+
+def merge_latest_posts(spark, tables_dir):
+    """Merge every stored row into an empty current table, store it, read it back."""
+    path = run_folder(spark, "current-posts") + "/current"
+    MG.merge_latest_posts(None, _posts(spark, tables_dir)).write.parquet(path)
+    return spark.read.schema(STORED).parquet(path)
+
+
+# ----------------------------------------------------------- sampling, replay
+
+REPLAY_BASE_TIME = "2026-07-01 00:00:00"
+SEED = 42
+
+
+def sample_batch(spark, tables_dir):
+    recs = L.explode_records(L.parse_bodies(_landed(spark, tables_dir)))
+    return RP.sample_batch(recs, count=20, seed=SEED)
+
+
+def replay_records(spark, tables_dir):
+    return RP.replay_records(FL.normalize_raw(_landed(spark, tables_dir)), REPLAY_BASE_TIME, SEED)
+
+
+# ---------------------------------------------------------- sinks and exports
+
+def _flat_posts(spark, tables_dir):
+    return _posts(spark, tables_dir).select(*FLAT_COLUMNS)
+
+
+def sink_parquet_partitioned(spark, tables_dir):
+    root = run_folder(spark, "sink-partitioned")
+    path = SK.write_partitioned(_flat_posts(spark, tables_dir), root)
+    return LK.read_partitioned(spark, path)
+
+
+def sink_parquet_dated(spark, tables_dir):
+    root = run_folder(spark, "sink-dated")
+    SK.write_dated(_flat_posts(spark, tables_dir), root)
+    return LK.read_dated(spark, f"{root}/{SK.DATED_ZONE}")
+
+
+def sink_json_backup(spark, tables_dir):
+    root = run_folder(spark, "sink-json-backup")
+    SK.write_json_backup(_flat_posts(spark, tables_dir), root)
+    return LK.read_dated(spark, f"{root}/{SK.BACKUP_ZONE}", fmt="json").select(*FLAT_COLUMNS)
+
+
+def sink_raw_json(spark, tables_dir):
+    """Land accepted batches' valid records in the raw zone and read them back."""
+    root = run_folder(spark, "sink-raw")
+    PL.etl_ingest(_landed(spark, tables_dir), root)
+    return LK.read_raw_records(spark, f"{root}/{SK.RAW_ZONE}").select("raw_key", "pos", *RAW_FIELDS)
+
+
+def export_json(spark, tables_dir):
+    path = run_folder(spark, "export-json") + "/records"
+    EX.export_json(VAL.validate_raw(_landed(spark, tables_dir)), path)
+    return spark.read.schema(VALID_RECORD).json(path)
+
+
+def export_csv(spark, tables_dir):
+    path = run_folder(spark, "export-csv") + "/flat"
+    rows = FL.flatten_export(VAL.validate_raw(_landed(spark, tables_dir)))
+    if not EX.export_csv(rows, path):
+        return spark.createDataFrame([], EXPORT)
+    return LK.read_export_csv(spark, path)
+
+
+# ------------------------------------------------------------------ pipelines
+
+def etl_batch(spark, tables_dir):
+    run = PL.etl_batch(_landed(spark, tables_dir), T.lake_objects(spark, tables_dir),
+                       run_folder(spark, "etl-batch"))
+    return run.loaded
+
+
+def run_metrics(spark, tables_dir):
+    run = PL.etl_batch(_landed(spark, tables_dir), T.lake_objects(spark, tables_dir),
+                       run_folder(spark, "etl-batch"))
+    return run.metrics
+
+
+def etl_ingest(spark, tables_dir):
+    handoffs, _ = PL.etl_ingest(_landed(spark, tables_dir), run_folder(spark, "etl-ingest"))
+    return handoffs
+
+
+def etl_process(spark, tables_dir):
+    return PL.etl_process(_handoffs(spark, tables_dir), _landed(spark, tables_dir),
+                          run_folder(spark, "etl-process"))
+
+
+# ------------------------------------------------------------------ streaming
+
+def etl_incremental(spark, tables_dir):
+    root = run_folder(spark, "etl-incremental")
+    stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger=1)
+    ST.start_incremental_load(stream, root, f"{root}/_checkpoint")
+    return ST.read_loaded(spark, root)
+
+
+def stream_quality_report(spark, tables_dir):
+    root = run_folder(spark, "stream-quality")
+    stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger=1)
+    ST.start_quality_report(stream, f"{root}/quality_report", f"{root}/_checkpoint")
+    return ST.read_quality_report(spark, f"{root}/quality_report")
+
+
+def stream_daily_volume(spark, tables_dir):
+    root = run_folder(spark, "stream-volume")
+    stream = ST.posts_stream(spark, T.table_glob(tables_dir, "processed_posts"), files_per_trigger=1)
+    ST.start_daily_volume(stream, f"{root}/daily_volume", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/daily_volume")

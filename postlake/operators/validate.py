@@ -25,6 +25,13 @@ def checked_records(landed: DataFrame, keep_files: bool = False) -> DataFrame:
     return L.explode_records(L.parse_bodies(landed), keep_files=keep_files, rules=True)
 
 
+def records_of_checks(checks: DataFrame) -> DataFrame:
+    """Explode the checked record array of :func:`postlake.operators.quality.file_checks`
+    into one row per record (same columns as :func:`checked_records`)."""
+    out = checks.select(*L.FILE_COLUMNS, "readable", F.posexplode("recs").alias("pos", "a"))
+    return out.select(*L.FILE_COLUMNS, "readable", "pos", "a.*")
+
+
 def raw_check(landed: DataFrame, rule: str) -> DataFrame:
     """``raw_key, pos, ok`` for one raw rule over every record of readable files."""
     assert rule in R.RAW_RULES

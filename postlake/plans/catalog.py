@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions import metrics as M
 from postlake.functions import tags as TG
+from postlake.plans.reference_sql import ENG as _E
+from postlake.plans.reference_sql import mean_sql as _m
 
 # An instant with an explicit zone; the fraction is optional and of any length.
 ZONED_INSTANT = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -109,3 +111,61 @@ def user_like_retweet_total(posts: DataFrame) -> DataFrame:
     return (posts.groupBy("username")
             .agg(F.sum(F.col("like_count") + F.col("retweet_count")).alias("total_engagement"))
             .orderBy(F.desc("total_engagement"), "username"))
+
+
+# Reference SQL (DuckDB) stating what each query returns. Top-k queries break
+# ties at the cut the same way as the Spark plans, so both sides agree exactly.
+
+TWEET_VOLUME_SQL = """
+SELECT substr(created_at, 1, 10) AS tweet_date, count(*) AS tweet_count
+FROM processed_posts GROUP BY 1 ORDER BY tweet_date DESC
+"""
+
+ENGAGEMENT_BY_LANGUAGE_SQL = f"""
+SELECT lang, count(*) AS tweet_count, {_m('sum(like_count)', 'count(*)', 0)} AS avg_likes,
+       {_m('sum(retweet_count)', 'count(*)', 0)} AS avg_retweets,
+       {_m('sum(reply_count)', 'count(*)', 0)} AS avg_replies,
+       {_m('sum(quote_count)', 'count(*)', 0)} AS avg_quotes
+FROM processed_posts GROUP BY lang ORDER BY tweet_count DESC
+"""
+
+TOP_TWEETS_SQL = f"""
+SELECT tweet_id, username, text, created_at, like_count, retweet_count, reply_count, quote_count,
+       {_E} AS total_engagement
+FROM processed_posts ORDER BY total_engagement DESC, tweet_id, created_at LIMIT 100
+"""
+
+LAST_24_HOURS_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN regexp_full_match(created_at,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+            THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS instant
+  FROM processed_posts)
+SELECT substr(created_at, 1, 10) AS tweet_date, substr(created_at, 12, 5) AS time_hour, lang,
+       count(*) AS tweet_count, CAST(sum(like_count) AS BIGINT) AS total_likes,
+       CAST(sum(retweet_count) AS BIGINT) AS total_retweets
+FROM t WHERE instant >= (SELECT max(instant) FROM t) - INTERVAL 24 HOUR
+GROUP BY 1, 2, 3 ORDER BY tweet_date DESC, time_hour DESC
+"""
+
+HASHTAG_COMBINATIONS_SQL = f"""
+SELECT hashtags, count(*) AS occurrences, {_m('sum(like_count)', 'count(*)', 0)} AS avg_likes
+FROM processed_posts WHERE hashtags IS NOT NULL AND hashtags <> ''
+GROUP BY hashtags ORDER BY occurrences DESC, hashtags LIMIT 50
+"""
+
+USER_STATS_SQL = f"""
+SELECT username, count(*) AS total_tweets, {_m('sum(like_count)', 'count(*)', 0)} AS avg_likes,
+       max(retweet_count) AS max_retweets
+FROM processed_posts GROUP BY username ORDER BY total_tweets DESC
+"""
+
+HASHTAG_FREQUENCY_SQL = """
+SELECT hashtags, count(*) AS frequency FROM processed_posts
+WHERE hashtags IS NOT NULL AND hashtags <> '' GROUP BY hashtags ORDER BY frequency DESC, hashtags LIMIT 10
+"""
+
+USER_LIKE_RETWEET_TOTAL_SQL = """
+SELECT username, CAST(sum(like_count + retweet_count) AS BIGINT) AS total_engagement
+FROM processed_posts GROUP BY username ORDER BY total_engagement DESC
+"""

@@ -17,6 +17,8 @@ from postlake.functions import metrics as M
 from postlake.functions import tags as TG
 from postlake.plans import catalog as Q
 from postlake.plans import views as W
+from postlake.plans.reference_sql import ENG as _E
+from postlake.plans.reference_sql import mean_sql as _m
 
 HOUR_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}\z"
 
@@ -305,3 +307,99 @@ def dashboard_refresh(posts: DataFrame, **filters) -> DataFrame:
     for p in parts[1:] + [users, top_rows]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) stating what each dataset returns.
+
+CHART_HOURLY_COUNT_SQL = """
+SELECT substr(created_at, 1, 13) AS hour, count(*) AS tweet_count
+FROM processed_posts GROUP BY 1 ORDER BY hour DESC
+"""
+
+CHART_LANGUAGE_ENGAGEMENT_SQL = f"""
+SELECT lang, {_m('sum(like_count)', 'count(*)', 0)} AS avg_likes,
+       {_m('sum(retweet_count)', 'count(*)', 0)} AS avg_retweets,
+       {_m('sum(reply_count)', 'count(*)', 0)} AS avg_replies, count(*) AS tweet_count
+FROM processed_posts GROUP BY lang ORDER BY tweet_count DESC
+"""
+
+CHART_TOP_TWEETS_SQL = f"""
+SELECT username, text, like_count, retweet_count, reply_count, quote_count, {_E} AS total_engagement
+FROM processed_posts ORDER BY total_engagement DESC, tweet_id, created_at LIMIT 20
+"""
+
+CHART_LANGUAGE_COUNT_SQL = """
+SELECT lang, count(*) AS tweet_count FROM processed_posts GROUP BY lang ORDER BY tweet_count DESC
+"""
+
+CHART_LANGUAGE_TREND_SQL = """
+SELECT substr(created_at, 1, 10) AS tweet_date, lang, count(*) AS tweet_count
+FROM processed_posts GROUP BY 1, 2 ORDER BY tweet_date DESC, tweet_count DESC
+"""
+
+CHART_HASHTAG_ENGAGEMENT_SQL = f"""
+SELECT hashtags, count(*) AS tweet_count, CAST(sum({_E}) AS BIGINT) AS total_engagement,
+       {_m(f'sum({_E})', 'count(*)', 0)} AS avg_engagement
+FROM processed_posts WHERE hashtags IS NOT NULL AND hashtags <> ''
+GROUP BY hashtags ORDER BY total_engagement DESC, hashtags LIMIT 30
+"""
+
+CHART_TOP_USERS_SQL = f"""
+SELECT username, count(*) AS tweet_count, CAST(sum({_E}) AS BIGINT) AS total_engagement,
+       {_m(f'sum({_E})', 'count(*)', 0)} AS avg_engagement
+FROM processed_posts GROUP BY username ORDER BY total_engagement DESC, username LIMIT 50
+"""
+
+CHART_USER_TOTALS_SQL = """
+SELECT count(DISTINCT username) AS unique_users, count(*) AS total_tweets FROM processed_posts
+"""
+
+LANGUAGE_SHARE_SQL = """
+SELECT lang, count(*) AS tweet_count,
+       count(*) * 100.0 / (SELECT count(*) FROM processed_posts) AS percentage
+FROM processed_posts GROUP BY lang
+"""
+
+TWEETS_PER_USER_SQL = """
+SELECT count(DISTINCT username) AS unique_users, count(*) AS total_tweets,
+       CASE WHEN count(DISTINCT username) > 0
+            THEN count(*) / count(DISTINCT username) END AS avg_tweets_per_user
+FROM processed_posts
+"""
+
+DAILY_LIKES_SQL = """
+SELECT substr(created_at, 1, 10) AS date, CAST(sum(like_count) AS BIGINT) AS daily_likes
+FROM processed_posts GROUP BY 1
+"""
+
+SINGLE_HASHTAG_ENGAGEMENT_SQL = f"""
+WITH tags AS (
+  SELECT DISTINCT rid, trim(t, ' \t\n\r') AS hashtag, eng FROM (
+    SELECT row_number() OVER () AS rid, unnest(string_split(hashtags, ',')) AS t, {_E} AS eng
+    FROM processed_posts WHERE hashtags IS NOT NULL)
+  WHERE trim(t, ' \t\n\r') <> '')
+SELECT hashtag, count(*) AS tweet_count, avg(eng) AS avg_engagement
+FROM tags GROUP BY hashtag ORDER BY tweet_count DESC, hashtag LIMIT 50
+"""
+
+LOW_VOLUME_HOURS_SQL = """
+WITH h AS (
+  SELECT strptime(substr(created_at, 1, 13), '%Y-%m-%dT%H') AS ts, count(*) AS n
+  FROM processed_posts
+  WHERE regexp_full_match(substr(created_at, 1, 13), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}')
+    AND try_strptime(substr(created_at, 1, 13), '%Y-%m-%dT%H') IS NOT NULL
+  GROUP BY 1),
+span AS (SELECT unnest(generate_series((SELECT min(ts) FROM h), (SELECT max(ts) FROM h),
+                                       INTERVAL 1 HOUR)) AS ts)
+SELECT strftime(span.ts, '%Y-%m-%dT%H') AS hour, coalesce(h.n, 0) AS tweet_count
+FROM span LEFT JOIN h ON span.ts = h.ts WHERE coalesce(h.n, 0) < 10 ORDER BY hour
+"""
+
+FILTERED_SLICE_SQL = """
+SELECT * FROM processed_posts
+"""
+
+PRUNED_COUNT_SQL = """
+SELECT count(*) AS row_count FROM processed_posts
+WHERE year = 2026 AND month = 6 AND created_at > '2026-06-15'
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions import metrics as M
 from postlake.functions import tags as TG
+from postlake.plans.reference_sql import ENG as _E
+from postlake.plans.reference_sql import mean_sql as _m
 
 ENGAGEMENT_RANGES = ["No Engagement", "1-100", "101-1K", "1K-10K", "10K-100K", "100K+"]
 
@@ -136,3 +138,47 @@ def register_views(spark: SparkSession, posts: DataFrame, table: str = "processe
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB) stating what each view returns.
+
+DAILY_TWEET_SUMMARY_SQL = f"""
+SELECT substr(created_at, 1, 10) AS tweet_date, lang, count(*) AS total_tweets,
+       CAST(sum(like_count) AS BIGINT) AS total_likes, CAST(sum(retweet_count) AS BIGINT) AS total_retweets,
+       CAST(sum(reply_count) AS BIGINT) AS total_replies, CAST(sum(quote_count) AS BIGINT) AS total_quotes,
+       CAST(sum({_E}) AS BIGINT) AS total_engagement,
+       {_m('sum(like_count)', 'count(*)', 2)} AS avg_likes, {_m('sum(retweet_count)', 'count(*)', 2)} AS avg_retweets,
+       {_m('sum(reply_count)', 'count(*)', 2)} AS avg_replies, {_m('sum(quote_count)', 'count(*)', 2)} AS avg_quotes,
+       max(like_count) AS max_likes, max(retweet_count) AS max_retweets
+FROM processed_posts GROUP BY 1, 2 ORDER BY tweet_date DESC
+"""
+
+HASHTAG_PERFORMANCE_SQL = f"""
+SELECT hashtags, count(*) AS tweet_count, CAST(sum(like_count) AS BIGINT) AS total_likes,
+       CAST(sum({_E}) AS BIGINT) AS total_engagement, {_m('sum(like_count)', 'count(*)', 2)} AS avg_likes
+FROM processed_posts WHERE hashtags IS NOT NULL AND hashtags <> '' GROUP BY hashtags
+"""
+
+USER_PERFORMANCE_SQL = f"""
+SELECT username, user_id, count(*) AS tweet_count, CAST(sum(like_count) AS BIGINT) AS total_likes,
+       CAST(sum(retweet_count) AS BIGINT) AS total_retweets, CAST(sum({_E}) AS BIGINT) AS total_engagement,
+       {_m('sum(like_count)', 'count(*)', 2)} AS avg_likes, max(substr(created_at, 1, 10)) AS last_tweet_date
+FROM processed_posts GROUP BY username, user_id
+"""
+
+LANGUAGE_TRENDS_SQL = f"""
+SELECT substr(created_at, 1, 10) AS tweet_date, lang, count(*) AS tweet_count,
+       CAST(sum({_E}) AS BIGINT) AS total_engagement
+FROM processed_posts GROUP BY 1, 2 ORDER BY tweet_date DESC, total_engagement DESC
+"""
+
+ENGAGEMENT_DISTRIBUTION_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN {_E} = 0 THEN 'No Engagement' WHEN {_E} BETWEEN 1 AND 100 THEN '1-100'
+              WHEN {_E} BETWEEN 101 AND 1000 THEN '101-1K' WHEN {_E} BETWEEN 1001 AND 10000 THEN '1K-10K'
+              WHEN {_E} BETWEEN 10001 AND 100000 THEN '10K-100K' ELSE '100K+' END AS engagement_range
+  FROM processed_posts)
+SELECT engagement_range, count(*) AS tweet_count,
+       {_m('100 * count(*)', '(SELECT count(*) FROM processed_posts)', 2)} AS percentage
+FROM r GROUP BY engagement_range
+"""

@@ -22,6 +22,10 @@ RAW_RECORD = T.StructType([
     T.StructField("hashtags", T.ArrayType(T.StringType())),
 ])
 
+# A valid record with its file and position, as validation returns it.
+VALID_RECORD = T.StructType([T.StructField("raw_key", T.StringType()),
+                             T.StructField("pos", T.IntegerType()), *RAW_RECORD.fields])
+
 # The flat post row as stored in the lake, in stored column order.
 FLAT_COLUMNS = ["tweet_id", "username", "user_id", "text", *COUNTERS, "hashtags",
                 "lang", "created_at", "batch_id", "batch_datetime"]

@@ -11,6 +11,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A pattern matching the table's Parquet file or folder, for streaming
+    sources (which need a folder or a glob, not a single file)."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name``; known tables are read with their declared schema,
     so no inference pass runs and later projections prune the scan."""
