@@ -73,3 +73,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor
+    recomputes nothing upstream), computes the plan once (an RDD checkpoint
+    computes it twice unless cached), and stores the rows in columnar form.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, f"stage-{label}") + "/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

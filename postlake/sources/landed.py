@@ -31,9 +31,23 @@ def _records_of(body: Column) -> Column:
     return F.coalesce(as_array, as_lines)
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Spread landed files over the cluster's cores before parsing.
+
+    Parsing and rule checks are CPU-bound and run where a file row sits. A
+    listing read as fewer partitions than the cluster has cores (a single file
+    with one row group) is hash-partitioned by ``raw_key`` first; a large
+    listing, already read in many partitions, is left as it is (no shuffle).
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= cores:
+        return landed
+    return landed.repartition(cores, "raw_key")
+
+
 def parse_bodies(landed: DataFrame) -> DataFrame:
     """One row per landed file: file columns, ``readable``, ``n_records`` and ``records``."""
-    return (landed
+    return (spread(landed)
             .select(*FILE_COLUMNS, _records_of(F.col("body")).alias("records"))
             .withColumn("readable", F.col("records").isNotNull())
             .withColumn("n_records", F.coalesce(F.size("records"), F.lit(0)).cast("long")))

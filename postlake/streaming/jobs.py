@@ -17,7 +17,7 @@ from postlake.operators import flatten as FL
 from postlake.operators import quality as QY
 from postlake.plans import pipelines as PL
 from postlake.schema import FLAT, FLAT_COLUMNS, LANDED_FILES, STORED
-from postlake.session import path_exists
+from postlake.session import materialize, path_exists
 from postlake.sinks import lake as SK
 
 
@@ -98,7 +98,7 @@ def start_incremental_load(stream: DataFrame, out_root: str, checkpoint: str,
     def write(batch: DataFrame, epoch: int) -> None:
         report, valid = PL.accepted_records(batch, min_rate)
         flat = PL.flat_recheck(FL.flat_from_valid(valid).select("raw_key", "pos", *FLAT_COLUMNS))
-        flat = flat.checkpoint(eager=True)
+        flat = materialize(flat, f"incremental-{epoch}")
         (report.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(report_path))
         if flat.isEmpty():

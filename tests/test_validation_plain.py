@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -110,3 +111,25 @@ def test_flat_validation(spark, folder):
     gate = {(r.batch_id, r.raw_key): (r.total_rows, r.valid_rows)
             for r in jobs.nonempty_gate(spark, tables).collect()}
     assert gate == want_gate
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quality_digest(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r.raw_key: r for r in jobs.quality_digest(spark, tables).collect()}
+    for f in _landed(folder):
+        recs = P.records(f["body"]) or []
+        errs, warns, seen = [], [], set()
+        for rec in recs:
+            tid = rec.get("id") if isinstance(rec, dict) else None
+            tid = "unknown" if tid is None else (tid if isinstance(tid, str) else json.dumps(tid))
+            for field, _ in P.errors(rec):
+                errs.append((tid, field))
+            if P.rule_results(rec)["valid"]:
+                if rec["id"] in seen:
+                    warns.append("Duplicate tweet ID: " + rec["id"])
+                seen.add(rec["id"])
+        r = got[f["raw_key"]]
+        assert [(e.tweet_id, e.field) for e in r.errors] == errs[:10]
+        assert list(r.warnings) == warns[:10]
+        assert r.error_count == len(errs) and r.warning_count == len(warns)
