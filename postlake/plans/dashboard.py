@@ -19,6 +19,7 @@ from postlake.plans import catalog as Q
 from postlake.plans import views as W
 from postlake.plans.reference_sql import ENG as _E
 from postlake.plans.reference_sql import mean_sql as _m
+from postlake.session import materialize
 
 HOUR_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}\z"
 
@@ -228,12 +229,13 @@ _LIMITS = {"chart_top_hashtags": 50, "chart_hashtag_engagement": 30, "chart_top_
 
 
 def dashboard_refresh(posts: DataFrame, **filters) -> DataFrame:
-    """All ten dashboard datasets over one filtered slice, in one job.
+    """All ten dashboard datasets over one filtered slice.
 
     Output rows are ``dataset, position, row`` where ``row`` is the dataset
     row as JSON and ``position`` its rank in the dataset's display order.
-    Nine datasets come from a single GROUPING SETS aggregate; the top-posts
-    dataset is a top-k over the same slice.
+    Nine datasets come from a single GROUPING SETS aggregate (one scan, one
+    shuffle), written once as a small table; the top-posts dataset is a top-k
+    over the same slice.
     """
     s = filtered_slice(posts, **filters).select(
         M.post_date().alias("tweet_date"), M.post_hour().alias("hour"), "lang", "hashtags",
@@ -245,6 +247,10 @@ def dashboard_refresh(posts: DataFrame, **filters) -> DataFrame:
                .agg(F.grouping_id(*keys).alias("gid"), F.count("*").alias("n"),
                     F.sum("like_count").alias("likes"), F.sum("retweet_count").alias("rts"),
                     F.sum("reply_count").alias("replies"), F.sum("eng").alias("eng")))
+    # Each dataset needs different columns of the aggregate, so Catalyst would
+    # prune it differently per dataset and scan the slice once per dataset.
+    # The aggregate has one row per group; writing it once keeps it one scan.
+    grouped = materialize(grouped, "dashboard")
     n = F.col("n")
 
     def avg0(total: str) -> Column:
