@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from postlake.functions.times import utc_instant
+
 DEFAULT_NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
 MB = 1024.0 ** 2
 GB = 1024.0 ** 3
@@ -23,9 +25,7 @@ GB = 1024.0 ** 3
 
 def _instant(now: dt.datetime | str) -> Column:
     """A UTC instant literal (naive datetimes and text are read as UTC)."""
-    if isinstance(now, dt.datetime):
-        now = now.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_utc_timestamp(F.lit(str(now)).cast("timestamp_ntz"), "UTC").cast("timestamp")
+    return utc_instant(now)
 
 
 def storage_stats(objects: DataFrame, prefix: str = "tweets/") -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.times import utc_instant, utc_text
 from postlake.schema import COUNTERS
 
 # Counter values used when a record lacks a counter: likes, retweets, replies, quotes.
@@ -43,9 +44,7 @@ def replay_records(normalized: DataFrame, base_time: dt.datetime | str, seed: in
     """Re-time each record to 1..1440 minutes plus 0..59 seconds before
     ``base_time`` and scale its counters by one factor in [0.9, 1.2); a missing
     counter takes its default before scaling."""
-    if isinstance(base_time, dt.datetime):
-        base_time = base_time.strftime("%Y-%m-%d %H:%M:%S")
-    base = F.to_utc_timestamp(F.lit(str(base_time)).cast("timestamp_ntz"), "UTC").cast("timestamp")
+    base = utc_instant(base_time)
     minutes = (F.floor(_uniform(seed, "minutes") * MAX_MINUTES) + 1).cast("int")
     seconds = F.floor(_uniform(seed, "seconds") * 60).cast("int")
     when = base - F.make_dt_interval(F.lit(0), F.lit(0), minutes, seconds)
@@ -55,5 +54,5 @@ def replay_records(normalized: DataFrame, base_time: dt.datetime | str, seed: in
         .cast("long").alias(c) for c in COUNTERS])
     return normalized.select(
         "raw_key", "pos", "id", "text",
-        F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'.000Z'").alias("created_at"),
+        utc_text(when, "yyyy-MM-dd'T'HH:mm:ss'.000Z'").alias("created_at"),
         "author_id", "username", "lang", metrics.alias("public_metrics"), "hashtags")

@@ -149,13 +149,17 @@ def low_volume_hours(posts: DataFrame, threshold: int = 10) -> DataFrame:
     not by the data) and left-joined to the per-hour counts.
     """
     hour_text = M.post_hour()
-    hour_ts = F.when(hour_text.rlike(HOUR_SHAPE), F.try_to_timestamp(hour_text, F.lit("yyyy-MM-dd'T'HH")))
+    parts = [F.substring(hour_text, a, n).cast("int") for a, n in [(1, 4), (6, 2), (9, 2), (12, 2)]]
+    # wall-clock hours without a zone, so every calendar hour exists exactly once
+    hour_ts = F.when(hour_text.rlike(HOUR_SHAPE),
+                     F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
     counts = (posts.select(hour_ts.alias("ts")).filter(F.col("ts").isNotNull())
               .groupBy("ts").agg(F.count("*").alias("tweet_count")))
     span = (counts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts")))
     return (span.join(counts, "ts", "left")
-            .select(F.date_format("ts", "yyyy-MM-dd'T'HH").alias("hour"),
+            .select(F.concat(F.substring(F.col("ts").cast("string"), 1, 10), F.lit("T"),
+                             F.substring(F.col("ts").cast("string"), 12, 2)).alias("hour"),
                     F.coalesce("tweet_count", F.lit(0)).cast("long").alias("tweet_count"))
             .filter(F.col("tweet_count") < threshold)
             .orderBy("hour"))

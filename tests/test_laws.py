@@ -113,3 +113,17 @@ def test_batch_summary_top_tags(spark):
     s = SM.batch_summary(rows).collect()[0]
     assert [(t.tag, t["count"]) for t in s.top_hashtags] == [("a", 6), ("b", 3)]
     assert s.language_distribution == {"en": 1, "unknown": 2}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from postlake import jobs
+    names = ["stamp_batch", "low_volume_hours", "last_24_hours", "retention_cleanup",
+             "archive_plan", "replay_records"]
+    utc = {n: sorted(map(str, getattr(jobs, n)(spark, sf0001).collect())) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {n: sorted(map(str, getattr(jobs, n)(spark, sf0001).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for n in names:
+        assert utc[n] == other[n], n
