@@ -107,34 +107,55 @@ def _flat_structs(records: str = "records") -> F.Column:
     return F.expr(f"transform({staged}, x -> named_struct({body}))")
 
 
-def flat_checked(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
-    """Flat rows of every record of the file named by each distinct hand-off,
-    stamped with the hand-off's batch, with the three flat rule results and
-    ``valid``. A missing or unreadable file keeps one row with NULL ``pos``."""
+def handoff_checks(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per distinct hand-off message with the flat rows of its file
+    (``rows``: array of flat values and ``ok_flat_schema``), the batch-stamp
+    rule results and the counts of the non-empty gate, computed in the row.
+
+    A hand-off whose file is missing or unreadable has no rows.
+    """
     msgs = handoffs.distinct().select("batch_id", "batch_datetime", "raw_key")
     files = L.parse_bodies(landed).select("raw_key", "readable", "n_records", "records")
-    joined = msgs.join(files, "raw_key", "left")
-    exploded = joined.select(
+    joined = msgs.join(files, "raw_key", "left").withColumn("flat", _flat_structs("records"))
+    batch_ok = f"({R.batch_id_rule('batch_id')} AND {R.batch_datetime_rule('batch_datetime')})"
+    bound = F.expr(f"""transform(array(flat), fa -> named_struct(
+        'rows', fa, 'total_rows', CAST(coalesce(size(fa), 0) AS BIGINT),
+        'valid_rows', CAST(CASE WHEN {batch_ok} THEN coalesce(size(filter(fa, x -> x.ok_flat_schema)), 0)
+                                ELSE 0 END AS BIGINT)))""")
+    out = joined.select(
         "batch_id", "batch_datetime", "raw_key",
         F.coalesce("readable", F.lit(False)).alias("readable"),
-        F.coalesce("n_records", F.lit(0).cast("long")).alias("n_records"),
         F.expr(R.batch_id_rule("batch_id")).alias("ok_batch_id"),
         F.expr(R.batch_datetime_rule("batch_datetime")).alias("ok_batch_datetime"),
-        F.posexplode_outer(_flat_structs("records")).alias("pos", "f"))
-    out = exploded.select("raw_key", "pos", "readable", "n_records",
+        F.explode(bound).alias("c"))
+    return out.select("batch_id", "batch_datetime", "raw_key", "readable", "ok_batch_id",
+                      "ok_batch_datetime", "c.*")
+
+
+def flat_rows_of(checks: DataFrame) -> DataFrame:
+    """One row per record of :func:`handoff_checks`: the 13 flat columns, the
+    three flat rule results and ``valid``."""
+    exploded = checks.select("batch_id", "batch_datetime", "raw_key", "ok_batch_id",
+                             "ok_batch_datetime", F.posexplode("rows").alias("pos", "f"))
+    out = exploded.select("raw_key", "pos",
                           *[F.col(f"f.{c}").alias(c) for c in FLAT_COLUMNS[:11]],
                           "batch_id", "batch_datetime",
                           F.coalesce(F.col("f.ok_flat_schema"), F.lit(False)).alias("ok_flat_schema"),
                           "ok_batch_id", "ok_batch_datetime")
-    valid = (F.col("pos").isNotNull() & F.col("ok_flat_schema") & F.col("ok_batch_id")
-             & F.col("ok_batch_datetime"))
+    valid = F.col("ok_flat_schema") & F.col("ok_batch_id") & F.col("ok_batch_datetime")
     return out.withColumn("valid", valid)
 
 
+def flat_checked(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
+    """Flat rows of every record of the file named by each distinct hand-off,
+    stamped with the hand-off's batch, with the three flat rule results and ``valid``."""
+    return flat_rows_of(handoff_checks(handoffs, landed))
+
+
 def flat_check(handoffs: DataFrame, landed: DataFrame, rule: str) -> DataFrame:
     """``batch_id, raw_key, pos, ok`` for one flat rule over every hand-off record."""
     assert rule in FLAT_CHECKS
-    return (flat_checked(handoffs, landed).filter(F.col("pos").isNotNull())
+    return (flat_checked(handoffs, landed)
             .select("batch_id", "raw_key", "pos", F.col(f"ok_{rule}").alias("ok")))
 
 

@@ -145,8 +145,8 @@ def low_volume_hours(posts: DataFrame, threshold: int = 10) -> DataFrame:
     """Calendar hours between the first and last post hour with fewer than
     ``threshold`` rows, empty hours included.
 
-    The span is generated from the two bounds (its size is set by the calendar,
-    not by the data) and left-joined to the per-hour counts.
+    The span runs from the first to the last post hour; it is generated as a
+    distributed range from the two bounds and left-joined to the per-hour counts.
     """
     hour_text = M.post_hour()
     parts = [F.substring(hour_text, a, n).cast("int") for a, n in [(1, 4), (6, 2), (9, 2), (12, 2)]]
@@ -155,8 +155,16 @@ def low_volume_hours(posts: DataFrame, threshold: int = 10) -> DataFrame:
                      F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
     counts = (posts.select(hour_ts.alias("ts")).filter(F.col("ts").isNotNull())
               .groupBy("ts").agg(F.count("*").alias("tweet_count")))
-    span = (counts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-            .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts")))
+    lo, hi = counts.agg(F.min("ts"), F.max("ts")).first()
+    spark = posts.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "hour string, tweet_count bigint")
+    n_hours = int((hi - lo).total_seconds() // 3600) + 1
+    # the span is generated in parallel, so a long span is no single task's work
+    span = spark.range(n_hours).select(
+        (F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+         + F.make_dt_interval(F.lit(0), F.col("id").cast("int")))
+        .alias("ts"))
     return (span.join(counts, "ts", "left")
             .select(F.concat(F.substring(F.col("ts").cast("string"), 1, 10), F.lit("T"),
                              F.substring(F.col("ts").cast("string"), 12, 2)).alias("hour"),

@@ -19,11 +19,16 @@ from postlake.plans.reference_sql import mean_sql as _m
 ENGAGEMENT_RANGES = ["No Engagement", "1-100", "101-1K", "1K-10K", "10K-100K", "100K+"]
 
 
-def _sums(*cols: str):
-    return [F.sum(c).alias(f"_s_{c}") for c in cols]
+def _numeric(col, numeric: str):
+    """Averages and shares as DOUBLE, or as DECIMAL(15,2) (``numeric="decimal"``)."""
+    if numeric == "decimal":
+        return col.cast("decimal(15,2)")
+    if numeric != "double":
+        raise ValueError("numeric must be 'double' or 'decimal'")
+    return col
 
 
-def daily_tweet_summary(posts: DataFrame) -> DataFrame:
+def daily_tweet_summary(posts: DataFrame, numeric: str = "double") -> DataFrame:
     """Per post date and language: count, counter sums, engagement total,
     two-place averages and the largest likes and retweets."""
     eng = M.engagement()
@@ -40,25 +45,26 @@ def daily_tweet_summary(posts: DataFrame) -> DataFrame:
     return (agg.select(
         "tweet_date", "lang", "total_tweets", "total_likes", "total_retweets",
         "total_replies", "total_quotes", "total_engagement",
-        M.round_mean(F.col("total_likes"), n, 2).alias("avg_likes"),
-        M.round_mean(F.col("total_retweets"), n, 2).alias("avg_retweets"),
-        M.round_mean(F.col("total_replies"), n, 2).alias("avg_replies"),
-        M.round_mean(F.col("total_quotes"), n, 2).alias("avg_quotes"),
+        _numeric(M.round_mean(F.col("total_likes"), n, 2), numeric).alias("avg_likes"),
+        _numeric(M.round_mean(F.col("total_retweets"), n, 2), numeric).alias("avg_retweets"),
+        _numeric(M.round_mean(F.col("total_replies"), n, 2), numeric).alias("avg_replies"),
+        _numeric(M.round_mean(F.col("total_quotes"), n, 2), numeric).alias("avg_quotes"),
         "max_likes", "max_retweets")
         .orderBy(F.desc("tweet_date"), F.asc_nulls_last("lang")))
 
 
-def hashtag_performance(posts: DataFrame) -> DataFrame:
+def hashtag_performance(posts: DataFrame, numeric: str = "double") -> DataFrame:
     """Per whole hashtag string (not split): count, like and engagement totals, average likes."""
     agg = (posts.filter(TG.nonempty_tags())
            .groupBy("hashtags")
            .agg(F.count("*").alias("tweet_count"),
                 F.sum("like_count").alias("total_likes"),
                 F.sum(M.engagement()).alias("total_engagement")))
-    return agg.withColumn("avg_likes", M.round_mean(F.col("total_likes"), F.col("tweet_count"), 2))
+    return agg.withColumn("avg_likes", _numeric(
+        M.round_mean(F.col("total_likes"), F.col("tweet_count"), 2), numeric))
 
 
-def user_performance(posts: DataFrame) -> DataFrame:
+def user_performance(posts: DataFrame, numeric: str = "double") -> DataFrame:
     """Per (username, user_id): totals, average likes and latest post date."""
     agg = (posts.groupBy("username", "user_id")
            .agg(F.count("*").alias("tweet_count"),
@@ -68,7 +74,8 @@ def user_performance(posts: DataFrame) -> DataFrame:
                 F.max(M.post_date()).alias("last_tweet_date")))
     return agg.select("username", "user_id", "tweet_count", "total_likes", "total_retweets",
                       "total_engagement",
-                      M.round_mean(F.col("total_likes"), F.col("tweet_count"), 2).alias("avg_likes"),
+                      _numeric(M.round_mean(F.col("total_likes"), F.col("tweet_count"), 2),
+                               numeric).alias("avg_likes"),
                       "last_tweet_date")
 
 
@@ -90,7 +97,7 @@ def engagement_range(eng):
             .otherwise("100K+"))
 
 
-def engagement_distribution(posts: DataFrame) -> DataFrame:
+def engagement_distribution(posts: DataFrame, numeric: str = "double") -> DataFrame:
     """Rows per engagement band and the band's share of all rows, in percent (2 places).
 
     The grand total is taken over the (at most six) aggregated bands, so the
@@ -102,7 +109,8 @@ def engagement_distribution(posts: DataFrame) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(r) for r in ENGAGEMENT_RANGES]),
                              F.col("engagement_range"))
     return (counts.select("engagement_range", "tweet_count",
-                          M.round_mean(F.col("tweet_count") * 100, total, 2).alias("percentage"),
+                          _numeric(M.round_mean(F.col("tweet_count") * 100, total, 2), numeric)
+                          .alias("percentage"),
                           order.alias("_o"))
             .orderBy("_o").drop("_o"))
 

@@ -127,3 +127,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for n in names:
         assert utc[n] == other[n], n
+
+
+def test_views_offer_decimal_averages(spark, sf0001):
+    from postlake.sources import tables as T
+    posts = T.processed_posts(spark, sf0001)
+    d = W.daily_tweet_summary(posts, numeric="decimal")
+    assert dict(d.dtypes)["avg_likes"] == "decimal(15,2)"
+    a = {(r.tweet_date, r.lang): float(r.avg_likes) for r in d.collect()}
+    b = {(r.tweet_date, r.lang): r.avg_likes for r in W.daily_tweet_summary(posts).collect()}
+    assert a == b
