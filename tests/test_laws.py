@@ -137,3 +137,20 @@ def test_views_offer_decimal_averages(spark, sf0001):
     a = {(r.tweet_date, r.lang): float(r.avg_likes) for r in d.collect()}
     b = {(r.tweet_date, r.lang): r.avg_likes for r in W.daily_tweet_summary(posts).collect()}
     assert a == b
+
+
+def _sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from postlake.operators import quality as QY
+    from postlake.sources import tables as T
+    landed = T.landed_files(spark, sf001)
+    posts = T.processed_posts(spark, sf001)
+    assert _sorted(QY.quality_report(landed.coalesce(1))) == \
+        _sorted(QY.quality_report(landed.repartition(13)))
+    assert _sorted(W.daily_tweet_summary(posts.coalesce(1))) == \
+        _sorted(W.daily_tweet_summary(posts.repartition(11, "username")))
+    assert _sorted(MG.merge_latest_posts(None, posts.repartition(7))) == \
+        _sorted(MG.merge_latest_posts(None, posts.coalesce(1)))
