@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from postlake.functions import metrics as M
 from postlake.functions import tags as TG
 from postlake.plans import catalog as Q
-from postlake.plans import views as W
 from postlake.plans.reference_sql import ENG as _E
 from postlake.plans.reference_sql import mean_sql as _m
 from postlake.session import materialize

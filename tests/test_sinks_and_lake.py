@@ -89,3 +89,14 @@ def test_csv_and_json_text_round_trip(spark, scratch):
 def test_empty_csv_export_writes_nothing(spark, scratch):
     assert EX.export_csv(posts(spark, ROWS).limit(0), f"{scratch}/none") is False
     assert not os.path.exists(f"{scratch}/none")
+
+
+def test_processed_view_picks_up_new_partitions(spark, scratch):
+    stored = posts(spark, ROWS)
+    path = SK.write_partitioned(stored.filter(F.col("month") == 6).select(*FLAT_COLUMNS), scratch)
+    LK.read_partitioned(spark, path, view="processed_now")
+    assert spark.sql("SELECT count(*) FROM processed_now").collect()[0][0] == 3
+    SK.write_partitioned(stored.filter(F.col("month") == 7).select(*FLAT_COLUMNS), scratch)
+    LK.read_partitioned(spark, path, view="processed_now")
+    got = spark.sql("SELECT month, count(*) AS n FROM processed_now GROUP BY month").collect()
+    assert {r.month: r.n for r in got} == {6: 3, 7: 1}
