@@ -75,3 +75,18 @@ BATCH_LANGUAGE_DISTRIBUTION_SQL = """
 SELECT batch_id, coalesce(lang, 'unknown') AS lang, count(*) AS tweet_count
 FROM processed_posts GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB) for each batch's ten most frequent single tags, ties broken by tag.
+BATCH_TOP_HASHTAGS_SQL = r"""
+WITH tags AS (
+  SELECT batch_id, regexp_replace(t, '^\s+|\s+$', '', 'g') AS hashtag
+  FROM (SELECT batch_id, unnest(string_split(hashtags, ',')) AS t
+        FROM processed_posts WHERE hashtags IS NOT NULL)),
+counts AS (
+  SELECT batch_id, hashtag, count(*) AS tag_count FROM tags WHERE hashtag <> ''
+  GROUP BY batch_id, hashtag),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY tag_count DESC, hashtag) AS rn
+  FROM counts)
+SELECT batch_id, hashtag, tag_count FROM ranked WHERE rn <= 10
+"""

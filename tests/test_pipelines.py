@@ -82,3 +82,36 @@ def test_registered_views_resolve_in_sql(spark, sf0001):
     counts = {r.view_name: r.row_count for r in jobs.register_views(spark, sf0001).collect()}
     for name, n in counts.items():
         assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == n
+
+
+def test_batch_summary_matches_plain_python(spark, sf001):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+    rows = _posts(sf001)
+    by_batch = defaultdict(list)
+    for r in rows:
+        by_batch[r["batch_id"]].append(r)
+    got = {r.batch_id: r for r in jobs.batch_summary(spark, sf001).collect()}
+    assert set(got) == set(by_batch)
+    for bid, rs in by_batch.items():
+        g = got[bid]
+        n = len(rs)
+        assert g.total_tweets == n
+        assert g.total_engagement == sum(r["like_count"] + r["retweet_count"] + r["reply_count"]
+                                         + r["quote_count"] for r in rs)
+        for col, name in [("like_count", "avg_likes"), ("quote_count", "avg_quotes")]:
+            exact = Decimal(sum(r[col] for r in rs)) / Decimal(n)
+            assert g[name] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert g.max_likes == max(r["like_count"] for r in rs)
+        langs = defaultdict(int)
+        for r in rs:
+            langs[r["lang"] if r["lang"] is not None else "unknown"] += 1
+        assert g.language_distribution == dict(langs)
+        tags = defaultdict(int)
+        for r in rs:
+            for t in (r["hashtags"] or "").split(",") if r["hashtags"] is not None else []:
+                t = re.sub(r"^\s+|\s+$", "", t)
+                if t:
+                    tags[t] += 1
+        want = sorted(tags.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        assert [(t.tag, t["count"]) for t in g.top_hashtags] == want

@@ -49,6 +49,7 @@ CASES = {
     "retention_cleanup": MT.RETENTION_CLEANUP_SQL,
     "archive_plan": MT.ARCHIVE_PLAN_SQL,
     "batch_language_distribution": SM.BATCH_LANGUAGE_DISTRIBUTION_SQL,
+    "batch_top_hashtags": SM.BATCH_TOP_HASHTAGS_SQL,
     "stamp_batch": FL.STAMP_BATCH_SQL,
 }
 
