@@ -1,4 +1,4 @@
-"""Record rules on hand-built cases: the reference's own cases and boundaries."""
+"""Record rules on hand-built cases: the documented examples and their boundaries."""
 
 from __future__ import annotations
 
