@@ -30,10 +30,25 @@ def batch_tag_counts(posts: DataFrame) -> DataFrame:
             .groupBy("batch_id", "hashtag").agg(F.count("*").alias("tag_count")))
 
 
-def batch_top_hashtags(posts: DataFrame, n: int = TOP_TAGS) -> DataFrame:
-    """Each batch's ``n`` most frequent single tags (ties broken by tag)."""
-    w = Window.partitionBy("batch_id").orderBy(F.desc("tag_count"), "hashtag")
-    return (batch_tag_counts(posts).withColumn("rank", F.row_number().over(w))
+TOP_K_SPLITS = 16
+
+
+def batch_top_hashtags(posts: DataFrame, n: int = TOP_TAGS, splits: int = TOP_K_SPLITS) -> DataFrame:
+    """Each batch's ``n`` most frequent single tags (ties broken by tag).
+
+    Exact two-stage top-k: the tags of a batch are first ranked within
+    ``splits`` hash groups, keeping ``n`` each, then the at most
+    ``n * splits`` survivors are ranked per batch. A batch with very many
+    distinct tags is therefore never ranked in a single task.
+    """
+    order = [F.desc("tag_count"), F.asc("hashtag")]
+    counts = batch_tag_counts(posts).withColumn(
+        "_split", F.pmod(F.xxhash64("hashtag"), F.lit(int(splits))))
+    first = Window.partitionBy("batch_id", "_split").orderBy(*order)
+    survivors = (counts.withColumn("_r", F.row_number().over(first))
+                 .filter(F.col("_r") <= n).drop("_r", "_split"))
+    final = Window.partitionBy("batch_id").orderBy(*order)
+    return (survivors.withColumn("rank", F.row_number().over(final))
             .filter(F.col("rank") <= n))
 
 

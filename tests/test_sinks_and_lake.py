@@ -100,3 +100,16 @@ def test_processed_view_picks_up_new_partitions(spark, scratch):
     LK.read_partitioned(spark, path, view="processed_now")
     got = spark.sql("SELECT month, count(*) AS n FROM processed_now GROUP BY month").collect()
     assert {r.month: r.n for r in got} == {6: 3, 7: 1}
+
+
+def test_large_batch_is_split_into_pieces(spark, scratch):
+    rows = posts(spark, [{"tweet_id": str(10**12 + i), "batch_id": "d" * 32,
+                          "batch_datetime": "2026-06-03 08:30:00"} for i in range(50)])
+    written = SK.write_batch_files(rows.select(*FLAT_COLUMNS), f"{scratch}/z", rows_per_file=20)
+    names = sorted(os.path.basename(r.path) for r in written.collect())
+    assert names == [f"tweets_083000_{'d' * 32}-{k:05d}of00003.snappy.parquet" for k in range(3)]
+    assert sum(r.rows for r in written.collect()) == 50
+    again = SK.write_batch_files(rows.select(*FLAT_COLUMNS), f"{scratch}/z", rows_per_file=20)
+    assert sorted(os.path.basename(r.path) for r in again.collect()) == names
+    back = LK.read_dated(spark, f"{scratch}/z")
+    assert back.count() == 50
