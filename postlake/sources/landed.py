@@ -134,3 +134,27 @@ def scan_raw_json(landed: DataFrame) -> DataFrame:
 def unreadable_files(landed: DataFrame) -> DataFrame:
     """Landed files whose body is neither a JSON array nor JSON Lines."""
     return parse_bodies(landed).filter(~F.col("readable")).select(*FILE_COLUMNS)
+
+
+def read_landed_folder(spark, root: str, bucket: str = "", stream: bool = False,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Landed files straight from a folder of raw JSON objects, one row per file.
+
+    Each file is read whole (``wholetext``), so a JSON array spread over many
+    lines stays one body; ``raw_key`` is the file's path below ``root``,
+    ``landed_at`` its modification time. With ``stream`` the folder is read as
+    a file stream: new files are picked up as they land, oldest first.
+    """
+    import re
+
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if stream and files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    df = reader.load(root)
+    base = re.sub(r"^file:/*", "/", root.rstrip("/")) if root.startswith("file:") else root.rstrip("/")
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:/*", "/")
+    key = F.regexp_extract(path, "^" + re.escape(base) + "/(.*)$", 1)
+    return df.select(key.alias("raw_key"), F.lit(bucket).alias("bucket"),
+                     F.col("_metadata.file_modification_time").alias("landed_at"),
+                     F.col("value").alias("body"))

@@ -132,3 +132,39 @@ def test_json_lines_bodies_are_read(spark):
     body = "\n".join(json.dumps(r) for r in [record(), record(id="9999999999")]) + "\n\n"
     rows = VAL.validate_raw(landed(spark, {"k": body})).orderBy("pos").collect()
     assert [r.pos for r in rows] == [0, 1]
+
+
+def test_landed_folder_is_read_file_by_file(spark, scratch):
+    import json
+    import os
+
+    from postlake.sources import landed as L
+    folder = os.path.join(scratch, "raw", "year=2026", "month=06", "day=19")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as out:
+        json.dump([record(), record(id="1")], out, indent=2)
+    with open(os.path.join(folder, "b.json"), "w", encoding="utf-8") as out:
+        out.write(json.dumps(record()) + "\n" + json.dumps(record(id="12345678901")) + "\n")
+    files = L.read_landed_folder(spark, scratch, bucket="test-bucket")
+    report = {r.raw_key: r for r in QY.quality_report(files).collect()}
+    assert set(report) == {"raw/year=2026/month=06/day=19/a.json", "raw/year=2026/month=06/day=19/b.json"}
+    a, b = report["raw/year=2026/month=06/day=19/a.json"], report["raw/year=2026/month=06/day=19/b.json"]
+    assert (a.total_tweets, a.valid_tweets, b.total_tweets, b.valid_tweets) == (2, 1, 2, 2)
+
+
+def test_landed_folder_streams(spark, scratch):
+    import json
+    import os
+
+    from postlake.sources import landed as L
+    from postlake.streaming import jobs as ST
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    for i in range(3):
+        with open(os.path.join(src, f"f{i}.json"), "w", encoding="utf-8") as out:
+            json.dump([record(id=str(10**12 + i))], out)
+    out, ckpt = os.path.join(scratch, "report"), os.path.join(scratch, "ckpt")
+    ST.start_quality_report(L.read_landed_folder(spark, src, stream=True, files_per_trigger=1), out, ckpt)
+    got = ST.read_quality_report(spark, out).collect()
+    assert sorted(r.raw_key for r in got) == ["f0.json", "f1.json", "f2.json"]
+    assert all(r.passed for r in got)
