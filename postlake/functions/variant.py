@@ -55,20 +55,21 @@ def as_string(kind: str, text: str) -> str:
     return f"CASE WHEN {is_string(kind)} THEN {text} END"
 
 
-def whole_number(kind: str, text: str, as_double: str, as_bigint: str) -> tuple[str, str]:
-    """``(is_whole, bigint value)`` of a counter from its atoms.
+def whole_number(kind: str, text: str) -> tuple[str, str]:
+    """``(is_whole, bigint value)`` of a counter from its kind and text.
 
     Whole numbers are JSON integers, integral decimals or doubles (``5.0``,
     ``1e3``) and strings of ASCII digits. A whole number too large for a
-    bigint has ``is_whole`` true and a NULL value.
+    bigint has ``is_whole`` true and a NULL value. The text of a JSON number
+    is its canonical rendering, so the numeric value is read from it.
     """
+    as_double = f"try_cast({text} AS DOUBLE)"
     integral = (f"((startswith({kind}, 'DECIMAL') OR {kind} IN ('DOUBLE', 'FLOAT'))"
                 f" AND {as_double} % 1.0 = 0.0)")
     digits = f"({is_string(kind)} AND {text} RLIKE {sql_string(r'\A[0-9]+\z')})"
     is_whole = f"coalesce({kind} = 'BIGINT' OR {integral} OR {digits}, false)"
-    value = (f"CASE WHEN {kind} = 'BIGINT' THEN {as_bigint} "
-             f"WHEN {integral} THEN try_cast({as_double} AS BIGINT) "
-             f"WHEN {digits} THEN try_cast({text} AS BIGINT) END")
+    value = (f"CASE WHEN {kind} = 'BIGINT' OR {digits} THEN try_cast({text} AS BIGINT) "
+             f"WHEN {integral} THEN try_cast({as_double} AS BIGINT) END")
     return is_whole, value
 
 

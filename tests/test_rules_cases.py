@@ -168,3 +168,13 @@ def test_landed_folder_streams(spark, scratch):
     got = ST.read_quality_report(spark, out).collect()
     assert sorted(r.raw_key for r in got) == ["f0.json", "f1.json", "f2.json"]
     assert all(r.passed for r in got)
+
+
+def test_raw_values_of_list_and_object_fields(spark):
+    df = landed(spark, {"k": [record(hashtags="AI,Tech", public_metrics="lots"),
+                              record(hashtags=["AI", ""], public_metrics=metrics(like_count="x"))]})
+    errs = {(e.pos, e.field, e.sub_field): e.raw_value for e in VAL.validation_errors(df).collect()}
+    assert errs[(0, "hashtags", None)] == "AI,Tech"
+    assert errs[(0, "public_metrics", None)] == "lots"
+    assert errs[(1, "hashtags", None)].replace(" ", "") == '["AI",""]'
+    assert errs[(1, "public_metrics", "like_count")] == "x"
