@@ -67,9 +67,9 @@ def real_datetime(text: str) -> str:
 
 
 def real_offset(text: str) -> str:
-    """Z, or a signed offset whose hour is 0-23 and minute 0-59."""
-    return (f"(endswith({text}, 'Z') OR (cast(substring({text}, -5, 2) AS INT) <= 23 "
-            f"AND cast(substring({text}, -2, 2) AS INT) <= 59))")
+    """Z, or a signed ``HH:MM`` offset strictly shorter than 24 hours."""
+    return (f"(endswith({text}, 'Z') OR (cast(substring({text}, -5, 2) AS INT) * 60 "
+            f"+ cast(substring({text}, -2, 2) AS INT) < 1440))")
 
 
 # ---------------------------------------------------------------- raw rules

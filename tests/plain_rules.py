@@ -65,6 +65,14 @@ def real_time(m, year_at=1) -> bool:
     return True
 
 
+def _iso_instant(text: str) -> bool:
+    try:
+        dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return False
+    return True
+
+
 def rule_results(rec) -> dict[str, bool]:
     vals = {n: get(rec, n) for n in ["id", "text", "created_at", "author_id", "username",
                                      "lang", "public_metrics", "hashtags"]}
@@ -87,8 +95,7 @@ def rule_results(rec) -> dict[str, bool]:
     out["lengths"] = out["text"] and out["username"]
     c = vals["created_at"]
     m = _CREATED.fullmatch(c) if isinstance(c, str) else None
-    out["created_at"] = bool(m) and real_time(m) and (
-        m.group(8) == "Z" or (int(m.group(9)) <= 23 and int(m.group(10)) <= 59))
+    out["created_at"] = bool(m) and real_time(m) and _iso_instant(c)
     out["lang"] = lang is MISSING or (isinstance(lang, str) and 2 <= len(lang) <= 5 and lang.isalpha())
     out["hashtags"] = tags is MISSING or (isinstance(tags, list) and all(
         isinstance(x, str) and len(x) > 0 for x in tags))

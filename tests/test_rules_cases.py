@@ -38,6 +38,9 @@ RAW_CASES = [
     ("created_at six fraction digits", record(created_at="2026-06-19T21:02:51.123456Z"), False),
     ("created_at +07:00", record(created_at="2026-06-19T21:02:51.000+07:00"), True),
     ("created_at 30 February", record(created_at="2026-02-30T21:02:51.000Z"), False),
+    ("created_at offset +23:59", record(created_at="2026-06-19T21:02:51+23:59"), True),
+    ("created_at offset +05:75", record(created_at="2026-06-19T21:02:51+05:75"), True),
+    ("created_at offset +24:00", record(created_at="2026-06-19T21:02:51+24:00"), False),
     ("created_at year 0000", record(created_at="0000-06-19T21:02:51.000Z"), False),
     ("created_at trailing newline", record(created_at="2026-06-19T21:02:51.000Z\n"), False),
     ("lang absent", record(lang=...), True),
