@@ -31,3 +31,22 @@ def merge_latest_posts(current: DataFrame | None, updates: DataFrame) -> DataFra
     out.update({c: F.col(f"_{c}.v") for c in COUNTERS})
     out.update({c: F.col(f"_w.{c}") for c in OTHER_COLUMNS})
     return merged.select(*[out[c].alias(c) for c in STORED_COLUMNS])
+
+
+# Reference SQL (DuckDB) for the fixed part of the merge: each post's latest batch
+# stamp and its counters at their maximum. The other columns may come from any
+# row of the latest batch, so only these columns are compared.
+MERGE_LATEST_COLUMNS = ["tweet_id", "like_count", "retweet_count", "reply_count", "quote_count",
+                        "batch_id", "batch_datetime"]
+MERGE_LATEST_POSTS_SQL = """
+WITH w AS (
+  SELECT *, rank() OVER (PARTITION BY tweet_id ORDER BY batch_datetime DESC, batch_id DESC) AS rk
+  FROM processed_posts)
+SELECT tweet_id, max(username) AS username, max(user_id) AS user_id, max(text) AS text,
+       max(like_count) AS like_count, max(retweet_count) AS retweet_count,
+       max(reply_count) AS reply_count, max(quote_count) AS quote_count,
+       max(hashtags) AS hashtags, max(lang) AS lang, max(created_at) AS created_at,
+       max(batch_id) AS batch_id, max(batch_datetime) AS batch_datetime,
+       max(year) AS year, max(month) AS month, max(day) AS day
+FROM w WHERE rk = 1 GROUP BY tweet_id
+"""

@@ -7,6 +7,7 @@ import pytest
 from postlake import jobs
 from postlake.operators import flatten as FL
 from postlake.operators import maintenance as MT
+from postlake.operators import merge as MG
 from postlake.operators import summary as SM
 from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
@@ -61,3 +62,13 @@ def test_query_matches_reference_sql(spark, name, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     ok, why = same_rows(getattr(jobs, name)(spark, tables), tables, CASES[name])
     assert ok, f"{name} on {folder}: {why}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_matches_reference_sql_on_fixed_columns(spark, folder):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    cols = MG.MERGE_LATEST_COLUMNS
+    sql = f"SELECT {', '.join(cols)} FROM ({MG.MERGE_LATEST_POSTS_SQL})"
+    ok, why = same_rows(jobs.merge_latest_posts(spark, tables).select(*cols), tables, sql)
+    assert ok, why
