@@ -236,6 +236,7 @@ def pruned_count(posts: DataFrame, year: int = 2026, month: int = 6,
 
 # ------------------------------------------------------------ one-pass refresh
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 _LIMITS = {"chart_top_hashtags": 50, "chart_hashtag_engagement": 30, "chart_top_users": 50}
 
 
@@ -306,20 +307,20 @@ def dashboard_refresh(posts: DataFrame, **filters) -> DataFrame:
             chosen = chosen.orderBy(*order).limit(_LIMITS[name])
         ranked = chosen.select(
             F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*order)).alias("position"),
-            F.to_json(payload).alias("row"))
+            F.to_json(payload, _KEEP_NULLS).alias("row"))
         parts.append(ranked.select(F.lit(name).alias("dataset"), "position", "row"))
     users = (grouped.groupBy().agg(
         F.count_if(gid == gids["user"]).cast("long").alias("unique_users"),
         F.sum(F.when(gid == gids["all"], n)).alias("total_tweets"))
         .select(F.lit("chart_user_totals").alias("dataset"), F.lit(1).alias("position"),
                 F.to_json(F.struct("unique_users", F.coalesce("total_tweets", F.lit(0))
-                                   .alias("total_tweets"))).alias("row")))
+                                   .alias("total_tweets")), _KEEP_NULLS).alias("row")))
     top = chart_top_tweets(filtered_slice(posts, **filters))
     top_rows = top.select(F.lit("chart_top_tweets").alias("dataset"),
                           F.row_number().over(Window.partitionBy(F.lit(1))
                                               .orderBy(F.desc("total_engagement"), "username", "text"))
                           .alias("position"),
-                          F.to_json(F.struct(*top.columns)).alias("row"))
+                          F.to_json(F.struct(*top.columns), _KEEP_NULLS).alias("row"))
     out = parts[0]
     for p in parts[1:] + [users, top_rows]:
         out = out.unionByName(p)

@@ -115,3 +115,19 @@ def test_batch_summary_matches_plain_python(spark, sf001):
                     tags[t] += 1
         want = sorted(tags.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
         assert [(t.tag, t["count"]) for t in g.top_hashtags] == want
+
+
+def test_dashboard_refresh_equals_the_single_datasets(spark, sf001):
+    import json as _json
+    got = defaultdict(list)
+    for r in jobs.dashboard_refresh(spark, sf001).collect():
+        got[r.dataset].append((r.position, _json.loads(r.row)))
+    for name in ["chart_daily_count", "chart_hourly_count", "chart_language_engagement",
+                 "chart_language_count", "chart_language_trend", "chart_top_hashtags",
+                 "chart_hashtag_engagement", "chart_top_users", "chart_user_totals"]:
+        want = getattr(jobs, name)(spark, sf001)
+        rows = [r.asDict() for r in want.collect()]
+        mine = [d for _, d in sorted(got[name], key=lambda x: x[0])]
+        key = lambda d: _json.dumps(d, sort_keys=True)
+        assert sorted(map(key, mine)) == sorted(map(key, rows)), name
+    assert len(got["chart_top_tweets"]) == 20

@@ -133,3 +133,80 @@ def test_quality_digest(spark, folder):
         assert [(e.tweet_id, e.field) for e in r.errors] == errs[:10]
         assert list(r.warnings) == warns[:10]
         assert r.error_count == len(errs) and r.warning_count == len(warns)
+
+
+def _typed(rec, defaults: bool):
+    """A record typed as the raw schema, in plain Python."""
+    def text(name):
+        v = P.get(rec, name)
+        return v if isinstance(v, str) else None
+    lang, tags, pm = P.get(rec, "lang"), P.get(rec, "hashtags"), P.get(rec, "public_metrics")
+    if defaults and lang is P.MISSING:
+        lang = "en"
+    elif isinstance(lang, str):
+        lang = lang.lower() if defaults else lang
+    else:
+        lang = None
+    if defaults and tags is P.MISSING:
+        tags = []
+    elif not (isinstance(tags, list) and all(isinstance(t, str) for t in tags)):
+        tags = None
+    metrics = None
+    if isinstance(pm, dict):
+        metrics = tuple((lambda w: w[1] if w[0] else None)(P.whole(pm[c]) if c in pm else (False, None))
+                        for c in P.COUNTERS)
+    return (text("id"), text("text"), text("created_at"), text("author_id"), text("username"),
+            lang, metrics, tuple(tags) if tags is not None else None)
+
+
+def _spark_typed(r):
+    m = r.public_metrics
+    return (r.id, r.text, r.created_at, r.author_id, r.username, r.lang,
+            tuple(m) if m is not None else None,
+            tuple(r.hashtags) if r.hashtags is not None else None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_normalize_and_scan(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    expected = _expected(folder)
+    norm = {(r.raw_key, r.pos): _spark_typed(r) for r in jobs.normalize_raw(spark, tables).collect()}
+    assert norm == {k: _typed(r, True) for k, r in expected.items()}
+    scan = {(r.raw_key, r.pos): _spark_typed(r) for r in jobs.scan_raw_json(spark, tables).collect()}
+    assert scan == {k: _typed(r, False) for k, r in expected.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flatten_and_flat_warnings(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    expected = _expected(folder)
+    valid = {k: r for k, r in expected.items() if P.rule_results(r)["valid"]}
+    flat = {(r.raw_key, r.pos): r for r in jobs.flatten_clean(spark, tables).collect()}
+    assert set(flat) == set(valid)
+    for k, rec in valid.items():
+        f = flat[k]
+        t = _typed(rec, True)
+        assert (f.tweet_id, f.text, f.created_at, f.user_id, f.username, f.lang) == \
+            (t[0], t[1], t[2], t[3], t[4], t[5])
+        assert (f.like_count, f.retweet_count, f.reply_count, f.quote_count) == t[6]
+        assert f.hashtags == ",".join(t[7])
+        assert len(f.batch_id) == 32 and f.batch_datetime[10] == " "
+    assert jobs.flatten_export(spark, tables).count() == len(valid)
+    vf = {(r.batch_id, r.raw_key, r.pos): r for r in jobs.validate_flat(spark, tables).collect()}
+    zero = {(r.batch_id, r.raw_key, r.pos) for r in jobs.zero_engagement_warnings(spark, tables).collect()}
+    assert zero == {k for k, r in vf.items()
+                    if r.like_count + r.retweet_count + r.reply_count + r.quote_count == 0}
+    quote = {(r.batch_id, r.raw_key, r.pos) for r in jobs.quote_reply_warnings(spark, tables).collect()}
+    assert quote == {k for k, r in vf.items() if r.quote_count > r.reply_count}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quality_gate(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r.raw_key: r for r in jobs.quality_gate(spark, tables).collect()}
+    for f in _landed(folder):
+        recs = P.records(f["body"])
+        valid = sum(P.rule_results(r)["valid"] for r in recs or [])
+        rate = valid / len(recs) if recs else 0.0
+        assert got[f["raw_key"]].valid_rate == pytest.approx(rate)
+        assert got[f["raw_key"]].accepted == (rate >= 0.8)
