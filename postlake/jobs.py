@@ -433,3 +433,7 @@ def stream_daily_volume(spark, tables_dir):
     stream = ST.posts_stream(spark, T.table_glob(tables_dir, "processed_posts"), files_per_trigger=1)
     ST.start_daily_volume(stream, f"{root}/daily_volume", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/daily_volume")
+
+
+def share_and_rate_kpis(spark, tables_dir):
+    return D.share_and_rate_kpis(_posts(spark, tables_dir))

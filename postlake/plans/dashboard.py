@@ -421,3 +421,19 @@ PRUNED_COUNT_SQL = """
 SELECT count(*) AS row_count FROM processed_posts
 WHERE year = 2026 AND month = 6 AND created_at > '2026-06-15'
 """
+
+
+def share_and_rate_kpis(posts: DataFrame) -> DataFrame:
+    """The dashboard's share and rate cards as one long table: one
+    ``language_share`` row per language (percentage of all rows) and one
+    ``tweets_per_user`` row (rows per distinct username).
+
+    Columns: ``kpi, lang, value``; both parts are aggregates that combine
+    map-side.
+    """
+    shares = language_share(posts).select(F.lit("language_share").alias("kpi"), "lang",
+                                          F.col("percentage").alias("value"))
+    rate = tweets_per_user(posts).select(F.lit("tweets_per_user").alias("kpi"),
+                                         F.lit(None).cast("string").alias("lang"),
+                                         F.col("avg_tweets_per_user").alias("value"))
+    return shares.unionByName(rate)

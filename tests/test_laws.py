@@ -154,3 +154,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         _sorted(W.daily_tweet_summary(posts.repartition(11, "username")))
     assert _sorted(MG.merge_latest_posts(None, posts.repartition(7))) == \
         _sorted(MG.merge_latest_posts(None, posts.coalesce(1)))
+
+
+def test_share_and_rate_kpis(spark, sf0001):
+    from postlake import jobs
+    rows = jobs.share_and_rate_kpis(spark, sf0001).collect()
+    shares = [r.value for r in rows if r.kpi == "language_share"]
+    assert abs(sum(shares) - 100.0) < 1e-9
+    rate = [r.value for r in rows if r.kpi == "tweets_per_user"]
+    t = jobs.tweets_per_user(spark, sf0001).collect()[0]
+    assert rate == [t.total_tweets / t.unique_users]
