@@ -164,3 +164,44 @@ def test_share_and_rate_kpis(spark, sf0001):
     rate = [r.value for r in rows if r.kpi == "tweets_per_user"]
     t = jobs.tweets_per_user(spark, sf0001).collect()[0]
     assert rate == [t.total_tweets / t.unique_users]
+
+
+def test_filtered_slice_filters(spark):
+    from postlake.plans.dashboard import filtered_slice
+    rows = posts(spark, [
+        {"tweet_id": "1", "created_at": "2026-06-01T10:00:00.000Z", "lang": "en", "like_count": 5,
+         "hashtags": "AI, Tech"},
+        {"tweet_id": "2", "created_at": "2026-06-30T00:00:01.000Z", "lang": "es", "like_count": 50,
+         "hashtags": "ai,DailyBrief,"},
+        {"tweet_id": "3", "created_at": "2026-06-30", "lang": None, "like_count": 10, "hashtags": None},
+        {"tweet_id": "4", "created_at": "2026-05-20T23:00:00+07:00", "lang": "en", "like_count": 10,
+         "hashtags": "Tech"},
+    ])
+
+    def ids(**kw):
+        return sorted(r.tweet_id for r in filtered_slice(rows, **kw).collect())
+
+    assert ids() == ["1", "2", "3", "4"]
+    assert ids(date_from="2026-06-01", date_to="2026-06-30") == ["1", "3"]
+    assert ids(last_days=10, today="2026-07-01") == ["2", "3"]
+    assert ids(lang="en") == ["1", "4"]
+    assert ids(min_likes=10) == ["2"]
+    assert ids(hashtag="Tech") == ["1", "4"]
+    assert ids(hashtag="ai") == ["2"]
+    assert ids(lang="en", hashtag="Tech", min_likes=6) == ["4"]
+
+
+def test_filtered_slice_can_prune_partitions(spark, scratch):
+    from postlake.plans.dashboard import filtered_slice
+    from postlake.schema import FLAT_COLUMNS
+    from postlake.sinks import lake as SK
+    from postlake.sources import lake as LK
+    rows = posts(spark, [{"tweet_id": str(i), "created_at": f"2026-06-{d:02d}T10:00:00.000Z",
+                          "batch_datetime": f"2026-06-{d:02d} 12:00:00", "batch_id": f"{d:032d}",
+                          "day": d} for i, d in enumerate([1, 10, 20, 28])])
+    path = SK.write_partitioned(rows.select(*FLAT_COLUMNS), scratch)
+    table = LK.read_partitioned(spark, path)
+    df = filtered_slice(table, date_from="2026-06-15", batch_lag_days=3)
+    assert sorted(r.tweet_id for r in df.collect()) == ["2", "3"]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "make_date" in plan
