@@ -98,14 +98,14 @@ def start_incremental_load(stream: DataFrame, out_root: str, checkpoint: str,
     def write(batch: DataFrame, epoch: int) -> None:
         report, valid = PL.accepted_records(batch, min_rate)
         flat = PL.flat_recheck(FL.flat_from_valid(valid).select("raw_key", "pos", *FLAT_COLUMNS))
-        flat = materialize(flat, f"incremental-{epoch}")
+        flat = materialize(SK.assign_pieces(flat), f"incremental-{epoch}")
         (report.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(report_path))
         if flat.isEmpty():
             return
         SK.write_dated(flat, out_root)
         SK.write_json_backup(flat, out_root)
-        (flat.repartition("batch_id").write.mode("overwrite")
+        (flat.drop(*SK.PIECE_COLUMNS).repartition("batch_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(loaded_path))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
