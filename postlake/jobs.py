@@ -47,130 +47,161 @@ def _handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ analytics views
 
 def daily_tweet_summary(spark, tables_dir):
+    """Per post date and language: counts, sums, two-place averages and maxima."""
     return W.daily_tweet_summary(_posts(spark, tables_dir))
 
 
 def hashtag_performance(spark, tables_dir):
+    """Per whole hashtag string: posts, likes, engagement and average likes."""
     return W.hashtag_performance(_posts(spark, tables_dir))
 
 
 def user_performance(spark, tables_dir):
+    """Per (username, user_id): posts, totals, average likes and latest post date."""
     return W.user_performance(_posts(spark, tables_dir))
 
 
 def language_trends(spark, tables_dir):
+    """Per post date and language: posts and engagement."""
     return W.language_trends(_posts(spark, tables_dir))
 
 
 def engagement_distribution(spark, tables_dir):
+    """Posts per engagement band and each band's share in percent."""
     return W.engagement_distribution(_posts(spark, tables_dir))
 
 
 def register_views(spark, tables_dir):
+    """Register the five views for SQL; one row per view with its row count."""
     return W.register_views(spark, _posts(spark, tables_dir))
 
 
 # -------------------------------------------------------------- query catalogue
 
 def tweet_volume(spark, tables_dir):
+    """Posts per post date, newest first."""
     return Q.tweet_volume(_posts(spark, tables_dir))
 
 
 def engagement_by_language(spark, tables_dir):
+    """Per language: posts and whole-number average counters."""
     return Q.engagement_by_language(_posts(spark, tables_dir))
 
 
 def top_tweets(spark, tables_dir):
+    """The 100 stored rows with the most engagement."""
     return Q.top_tweets(_posts(spark, tables_dir))
 
 
 def last_24_hours(spark, tables_dir):
+    """Per date, minute and language over the 24 hours up to the newest post."""
     return Q.last_24_hours(_posts(spark, tables_dir))
 
 
 def hashtag_combinations(spark, tables_dir):
+    """The 50 most frequent whole hashtag strings with average likes."""
     return Q.hashtag_combinations(_posts(spark, tables_dir))
 
 
 def user_stats(spark, tables_dir):
+    """Per username: posts, average likes and most retweets."""
     return Q.user_stats(_posts(spark, tables_dir))
 
 
 def hashtag_frequency(spark, tables_dir):
+    """The ten most frequent non-empty whole hashtag strings."""
     return Q.hashtag_frequency(_posts(spark, tables_dir))
 
 
 def user_like_retweet_total(spark, tables_dir):
+    """Per username: likes plus retweets."""
     return Q.user_like_retweet_total(_posts(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ dashboard
 
 def chart_daily_count(spark, tables_dir):
+    """Dashboard: posts per post date."""
     return D.chart_daily_count(_posts(spark, tables_dir))
 
 
 def chart_hourly_count(spark, tables_dir):
+    """Dashboard: posts per date-and-hour prefix."""
     return D.chart_hourly_count(_posts(spark, tables_dir))
 
 
 def chart_language_engagement(spark, tables_dir):
+    """Dashboard: per language average likes, retweets, replies and posts."""
     return D.chart_language_engagement(_posts(spark, tables_dir))
 
 
 def chart_top_tweets(spark, tables_dir):
+    """Dashboard: the 20 rows with the most engagement."""
     return D.chart_top_tweets(_posts(spark, tables_dir))
 
 
 def chart_language_count(spark, tables_dir):
+    """Dashboard: posts per language."""
     return D.chart_language_count(_posts(spark, tables_dir))
 
 
 def chart_language_trend(spark, tables_dir):
+    """Dashboard: posts per post date and language."""
     return D.chart_language_trend(_posts(spark, tables_dir))
 
 
 def chart_top_hashtags(spark, tables_dir):
+    """Dashboard: the 50 most frequent whole hashtag strings."""
     return D.chart_top_hashtags(_posts(spark, tables_dir))
 
 
 def chart_hashtag_engagement(spark, tables_dir):
+    """Dashboard: the 30 whole hashtag strings with the most engagement."""
     return D.chart_hashtag_engagement(_posts(spark, tables_dir))
 
 
 def chart_top_users(spark, tables_dir):
+    """Dashboard: the 50 usernames with the most engagement."""
     return D.chart_top_users(_posts(spark, tables_dir))
 
 
 def chart_user_totals(spark, tables_dir):
+    """Dashboard: exact distinct usernames and total rows."""
     return D.chart_user_totals(_posts(spark, tables_dir))
 
 
 def approx_unique_users(spark, tables_dir):
+    """Approximate distinct usernames (HyperLogLog++) and exact rows."""
     return D.approx_unique_users(_posts(spark, tables_dir))
 
 
 def engagement_percentiles(spark, tables_dir):
+    """Per language: approximate 50th, 90th and 99th engagement percentiles."""
     return D.engagement_percentiles(_posts(spark, tables_dir))
 
 
 def language_share(spark, tables_dir):
+    """Per language: posts and share of all rows in percent."""
     return D.language_share(_posts(spark, tables_dir))
 
 
 def tweets_per_user(spark, tables_dir):
+    """Distinct usernames, rows and rows per username."""
     return D.tweets_per_user(_posts(spark, tables_dir))
 
 
 def daily_likes(spark, tables_dir):
+    """Likes per post date."""
     return D.daily_likes(_posts(spark, tables_dir))
 
 
 def single_hashtag_engagement(spark, tables_dir):
+    """The 50 most used single tags with their mean engagement."""
     return D.single_hashtag_engagement(_posts(spark, tables_dir))
 
 
 def low_volume_hours(spark, tables_dir):
+    """Calendar hours with fewer than ten posts, empty hours included."""
     return D.low_volume_hours(_posts(spark, tables_dir))
 
 
@@ -180,52 +211,64 @@ def filtered_slice(spark, tables_dir):
 
 
 def pruned_count(spark, tables_dir):
+    """Rows of June 2026's partitions created after 2026-06-15."""
     return D.pruned_count(_posts(spark, tables_dir))
 
 
 def dashboard_refresh(spark, tables_dir):
+    """All ten dashboard datasets over the processed table in one pass."""
     return D.dashboard_refresh(_posts(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- raw checks
 
 def check_required(spark, tables_dir):
+    """Raw rule: required fields present with their JSON types."""
     return VAL.raw_check(_landed(spark, tables_dir), "required")
 
 
 def check_metric_range(spark, tables_dir):
+    """Raw rule: whole-number counters within 0..10,000,000."""
     return VAL.raw_check(_landed(spark, tables_dir), "metric_range")
 
 
 def check_id(spark, tables_dir):
+    """Raw rule: post ID of at least ten decimal digits."""
     return VAL.raw_check(_landed(spark, tables_dir), "id")
 
 
 def check_lengths(spark, tables_dir):
+    """Raw rule: text 1..500 and username 1..50 characters."""
     return VAL.raw_check(_landed(spark, tables_dir), "lengths")
 
 
 def check_created_at(spark, tables_dir):
+    """Raw rule: creation time in the accepted ISO 8601 form, a real instant."""
     return VAL.raw_check(_landed(spark, tables_dir), "created_at")
 
 
 def check_lang(spark, tables_dir):
+    """Raw rule: language code of 2 to 5 letters (or absent)."""
     return VAL.raw_check(_landed(spark, tables_dir), "lang")
 
 
 def check_hashtags(spark, tables_dir):
+    """Raw rule: hashtags a list of non-empty strings (or absent)."""
     return VAL.raw_check(_landed(spark, tables_dir), "hashtags")
 
 
 def check_flat_schema(spark, tables_dir):
+    """Flat rule: string fields, whole non-negative counters."""
     return VAL.flat_check(_handoffs(spark, tables_dir), _landed(spark, tables_dir), "flat_schema")
 
 
 def check_batch_id(spark, tables_dir):
+    """Flat rule: batch ID of 32 lower-case hex characters."""
     return VAL.flat_check(_handoffs(spark, tables_dir), _landed(spark, tables_dir), "batch_id")
 
 
 def check_batch_datetime(spark, tables_dir):
+    """Flat rule: batch time as yyyy-MM-dd HH:mm:ss, a real time."""
     return VAL.flat_check(_handoffs(spark, tables_dir), _landed(spark, tables_dir),
                           "batch_datetime")
 
@@ -233,82 +276,101 @@ def check_batch_datetime(spark, tables_dir):
 # ------------------------------------------------------------- quality stage
 
 def validate_raw(spark, tables_dir):
+    """Valid raw records of every landed file, normalised."""
     return VAL.validate_raw(_landed(spark, tables_dir))
 
 
 def validation_errors(spark, tables_dir):
+    """One row per failing field of each invalid raw record."""
     return VAL.validation_errors(_landed(spark, tables_dir))
 
 
 def duplicate_warnings(spark, tables_dir):
+    """Valid records repeating an earlier post ID of the same file."""
     return VAL.duplicate_warnings(_landed(spark, tables_dir))
 
 
 def validate_flat(spark, tables_dir):
+    """Flat rows of each hand-off's file that pass the flat rules."""
     return VAL.validate_flat(_handoffs(spark, tables_dir), _landed(spark, tables_dir))
 
 
 def zero_engagement_warnings(spark, tables_dir):
+    """Valid flat rows whose counters sum to zero."""
     return VAL.zero_engagement_warnings(validate_flat(spark, tables_dir))
 
 
 def quote_reply_warnings(spark, tables_dir):
+    """Valid flat rows with more quotes than replies."""
     return VAL.quote_reply_warnings(validate_flat(spark, tables_dir))
 
 
 def quality_report(spark, tables_dir):
+    """Per landed file: totals, valid, invalid, duplicates, error counts, pass flag."""
     return QY.quality_report(_landed(spark, tables_dir))
 
 
 def quality_digest(spark, tables_dir):
+    """Per landed file: report counters and the first ten warnings and errors."""
     return QY.quality_digest(_landed(spark, tables_dir))
 
 
 def quality_gate(spark, tables_dir):
+    """Per landed file: valid share and acceptance at the 0.8 minimum."""
     return QY.quality_gate(_landed(spark, tables_dir))
 
 
 def nonempty_gate(spark, tables_dir):
+    """Per hand-off: records, valid flat rows and acceptance."""
     return QY.nonempty_gate(_handoffs(spark, tables_dir), _landed(spark, tables_dir))
 
 
 # --------------------------------------------------------------- projections
 
 def scan_raw_json(spark, tables_dir):
+    """Typed nested records of the landed files."""
     return L.scan_raw_json(_landed(spark, tables_dir))
 
 
 def normalize_raw(spark, tables_dir):
+    """Every parsed record with defaults filled and lang lower-cased."""
     return FL.normalize_raw(_landed(spark, tables_dir))
 
 
 def stamp_batch(spark, tables_dir):
+    """Per landed file: batch ID, batch time and zero-padded date parts."""
     return FL.stamp_batch(_landed(spark, tables_dir))
 
 
 def flatten_clean(spark, tables_dir):
+    """The 13-column stored row of every valid record."""
     return FL.flatten_clean(_landed(spark, tables_dir))
 
 
 def flatten_export(spark, tables_dir):
+    """The 11-column export row of every valid record."""
     return FL.flatten_export(VAL.validate_raw(_landed(spark, tables_dir)))
 
 
 # ------------------------------------------------------- summaries and upkeep
 
 def batch_summary(spark, tables_dir):
+    """Per stored batch: counts, engagement, averages, maxima, languages, top tags."""
     return SM.batch_summary(_posts(spark, tables_dir))
 
 
 def batch_language_distribution(spark, tables_dir):
+    """Rows per batch and language."""
     return SM.batch_language_distribution(_posts(spark, tables_dir))
 
 
 def batch_top_hashtags(spark, tables_dir):
+    """Each batch's ten most frequent single tags."""
     return SM.batch_top_hashtags(_posts(spark, tables_dir)).drop("rank")
 
 
 def storage_stats(spark, tables_dir):
+    """Per bucket: objects and size under tweets/."""
     return MT.storage_stats(T.lake_objects(spark, tables_dir))
 
 
@@ -318,6 +380,7 @@ def retention_cleanup(spark, tables_dir):
 
 
 def archive_plan(spark, tables_dir):
+    """Per object: age in days and archive or keep."""
     return MT.archive_plan(T.lake_objects(spark, tables_dir))
 
 
@@ -335,11 +398,13 @@ SEED = 42
 
 
 def sample_batch(spark, tables_dir):
+    """A seeded draw of 20 records as compact JSON."""
     recs = L.explode_records(L.parse_bodies(_landed(spark, tables_dir)))
     return RP.sample_batch(recs, count=20, seed=SEED)
 
 
 def replay_records(spark, tables_dir):
+    """Every record re-timed within the day before 2026-07-01, counters rescaled."""
     return RP.replay_records(FL.normalize_raw(_landed(spark, tables_dir)), REPLAY_BASE_TIME, SEED)
 
 
@@ -350,18 +415,21 @@ def _flat_posts(spark, tables_dir):
 
 
 def sink_parquet_partitioned(spark, tables_dir):
+    """Write the processed zone by batch date and read it back."""
     root = run_folder(spark, "sink-partitioned")
     path = SK.write_partitioned(_flat_posts(spark, tables_dir), root)
     return LK.read_partitioned(spark, path)
 
 
 def sink_parquet_dated(spark, tables_dir):
+    """Write tweets/YYYY/MM/DD by batch date and read it back."""
     root = run_folder(spark, "sink-dated")
     SK.write_dated(_flat_posts(spark, tables_dir), root)
     return LK.read_dated(spark, f"{root}/{SK.DATED_ZONE}")
 
 
 def sink_json_backup(spark, tables_dir):
+    """Write the JSON copy under tweets-raw/YYYY/MM/DD and read it back."""
     root = run_folder(spark, "sink-json-backup")
     SK.write_json_backup(_flat_posts(spark, tables_dir), root)
     return LK.read_dated(spark, f"{root}/{SK.BACKUP_ZONE}", fmt="json").select(*FLAT_COLUMNS)
@@ -375,12 +443,14 @@ def sink_raw_json(spark, tables_dir):
 
 
 def export_json(spark, tables_dir):
+    """Export valid records as JSON and read them back."""
     path = run_folder(spark, "export-json") + "/records"
     EX.export_json(VAL.validate_raw(_landed(spark, tables_dir)), path)
     return spark.read.schema(VALID_RECORD).json(path)
 
 
 def export_csv(spark, tables_dir):
+    """Export the 11-column rows as CSV with a header and read them back."""
     path = run_folder(spark, "export-csv") + "/flat"
     rows = FL.flatten_export(VAL.validate_raw(_landed(spark, tables_dir)))
     if not EX.export_csv(rows, path):
@@ -391,23 +461,27 @@ def export_csv(spark, tables_dir):
 # ------------------------------------------------------------------ pipelines
 
 def etl_batch(spark, tables_dir):
+    """Validate, gate, flatten, re-check, write, summarise, expire and log; the loaded rows."""
     run = PL.etl_batch(_landed(spark, tables_dir), T.lake_objects(spark, tables_dir),
                        run_folder(spark, "etl-batch"))
     return run.loaded
 
 
 def run_metrics(spark, tables_dir):
+    """Run the batch load; one metrics record per landed file."""
     run = PL.etl_batch(_landed(spark, tables_dir), T.lake_objects(spark, tables_dir),
                        run_folder(spark, "etl-batch"))
     return run.metrics
 
 
 def etl_ingest(spark, tables_dir):
+    """Gate landed files and land valid records in the raw zone; one hand-off per file."""
     handoffs, _ = PL.etl_ingest(_landed(spark, tables_dir), run_folder(spark, "etl-ingest"))
     return handoffs
 
 
 def etl_process(spark, tables_dir):
+    """Flatten, re-check and store each hand-off's file; one status per hand-off."""
     return PL.etl_process(_handoffs(spark, tables_dir), _landed(spark, tables_dir),
                           run_folder(spark, "etl-process"))
 
@@ -415,6 +489,7 @@ def etl_process(spark, tables_dir):
 # ------------------------------------------------------------------ streaming
 
 def etl_incremental(spark, tables_dir):
+    """Run the batch load as a stream over landed files; the loaded rows."""
     root = run_folder(spark, "etl-incremental")
     stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger=1)
     ST.start_incremental_load(stream, root, f"{root}/_checkpoint")
@@ -422,6 +497,7 @@ def etl_incremental(spark, tables_dir):
 
 
 def stream_quality_report(spark, tables_dir):
+    """Keep the per-file quality report as a stream."""
     root = run_folder(spark, "stream-quality")
     stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger=1)
     ST.start_quality_report(stream, f"{root}/quality_report", f"{root}/_checkpoint")
@@ -429,6 +505,7 @@ def stream_quality_report(spark, tables_dir):
 
 
 def stream_daily_volume(spark, tables_dir):
+    """Keep posts per post date as a stream, late rows included."""
     root = run_folder(spark, "stream-volume")
     stream = ST.posts_stream(spark, T.table_glob(tables_dir, "processed_posts"), files_per_trigger=1)
     ST.start_daily_volume(stream, f"{root}/daily_volume", f"{root}/_checkpoint")
@@ -436,4 +513,5 @@ def stream_daily_volume(spark, tables_dir):
 
 
 def share_and_rate_kpis(spark, tables_dir):
+    """Language shares and rows per username as one KPI table."""
     return D.share_and_rate_kpis(_posts(spark, tables_dir))
