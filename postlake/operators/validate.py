@@ -34,7 +34,8 @@ def records_of_checks(checks: DataFrame) -> DataFrame:
 
 def raw_check(landed: DataFrame, rule: str) -> DataFrame:
     """``raw_key, pos, ok`` for one raw rule over every record of readable files."""
-    assert rule in R.RAW_RULES
+    if rule not in R.RAW_RULES:
+        raise ValueError(f"unknown raw rule {rule!r}; one of {R.RAW_RULES}")
     return checked_records(landed).select("raw_key", "pos", F.col(f"ok_{rule}").alias("ok"))
 
 
@@ -154,7 +155,8 @@ def flat_checked(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
 
 def flat_check(handoffs: DataFrame, landed: DataFrame, rule: str) -> DataFrame:
     """``batch_id, raw_key, pos, ok`` for one flat rule over every hand-off record."""
-    assert rule in FLAT_CHECKS
+    if rule not in FLAT_CHECKS:
+        raise ValueError(f"unknown flat rule {rule!r}; one of {FLAT_CHECKS}")
     return (flat_checked(handoffs, landed)
             .select("batch_id", "raw_key", "pos", F.col(f"ok_{rule}").alias("ok")))
 
