@@ -54,34 +54,48 @@ def batch_top_hashtags(posts: DataFrame, n: int = TOP_TAGS, splits: int = TOP_K_
 
 def batch_summary(posts: DataFrame) -> DataFrame:
     """One row per batch: date, counts, engagement, two-place averages, maxima,
-    language map and top ten tags as ``(tag, count)``."""
+    language map and top ten tags as ``(tag, count)``.
+
+    The batch totals and the per-language counts come from one GROUPING SETS
+    aggregation ((batch), (batch, language)); a second, small aggregation over
+    its rows folds the languages into a map. The top tags are joined on.
+    """
     c = {name: F.coalesce(F.col(name), F.lit(0)) for name in COUNTERS}
-    base = posts.groupBy("batch_id").agg(
-        F.substring(F.min("batch_datetime"), 1, 10).alias("batch_date"),
-        F.count("*").alias("total_tweets"),
-        F.sum(c["like_count"] + c["retweet_count"] + c["reply_count"] + c["quote_count"])
-        .alias("total_engagement"),
-        *[F.sum(c[name]).alias(f"_s_{name}") for name in COUNTERS],
-        F.max("like_count").alias("max_likes"), F.max("retweet_count").alias("max_retweets"))
+    rows = posts.select("batch_id", F.coalesce("lang", F.lit("unknown")).alias("lang_u"),
+                        "batch_datetime", *[c[n].alias(n) for n in COUNTERS])
+    grouped = (rows.groupingSets([("batch_id",), ("batch_id", "lang_u")], "batch_id", "lang_u")
+               .agg(F.grouping_id("batch_id", "lang_u").alias("gid"),
+                    F.count("*").alias("n"),
+                    *[F.sum(n).alias(f"_s_{n}") for n in COUNTERS],
+                    F.max("like_count").alias("_max_likes"),
+                    F.max("retweet_count").alias("_max_retweets"),
+                    F.min("batch_datetime").alias("_bdt")))
+    whole = F.col("gid") == 1
+
+    def of_batch(col: str) -> F.Column:
+        return F.max(F.when(whole, F.col(col)))
+
+    folded = grouped.groupBy("batch_id").agg(
+        of_batch("_bdt").alias("_bdt"), of_batch("n").alias("total_tweets"),
+        *[of_batch(f"_s_{n}").alias(f"_s_{n}") for n in COUNTERS],
+        of_batch("_max_likes").alias("max_likes"), of_batch("_max_retweets").alias("max_retweets"),
+        F.map_from_entries(F.collect_list(F.when(~whole, F.struct("lang_u", "n"))))
+        .alias("language_distribution"))
     n = F.col("total_tweets")
-    base = base.select(
-        "batch_id", "batch_date", "total_tweets", "total_engagement",
+    base = folded.select(
+        "batch_id", F.substring("_bdt", 1, 10).alias("batch_date"), "total_tweets",
+        sum((F.col(f"_s_{x}") for x in COUNTERS[1:]), F.col(f"_s_{COUNTERS[0]}"))
+        .alias("total_engagement"),
         *[M.round_mean(F.col(f"_s_{name}"), n, 2).alias(alias) for name, alias in
           zip(COUNTERS, ["avg_likes", "avg_retweets", "avg_replies", "avg_quotes"])],
-        F.coalesce("max_likes", F.lit(0)).alias("max_likes"),
-        F.coalesce("max_retweets", F.lit(0)).alias("max_retweets"))
-    langs = (batch_language_distribution(posts).groupBy("batch_id")
-             .agg(F.map_from_entries(F.collect_list(F.struct("lang", "tweet_count")))
-                  .alias("language_distribution")))
+        "max_likes", "max_retweets", "language_distribution")
     tops = (batch_top_hashtags(posts).groupBy("batch_id")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "hashtag", "tag_count"))).alias("_t"))
             .select("batch_id", F.transform("_t", lambda t: F.struct(
                 t["hashtag"].alias("tag"), t["tag_count"].alias("count"))).alias("top_hashtags")))
     empty_tags = F.array().cast("array<struct<tag:string,count:bigint>>")
-    return (base.join(langs, "batch_id", "left").join(tops, "batch_id", "left")
-            .select(*base.columns,
-                    F.coalesce("language_distribution",
-                               F.create_map().cast("map<string,bigint>")).alias("language_distribution"),
+    return (base.join(tops, "batch_id", "left")
+            .select(*[col for col in base.columns],
                     F.coalesce("top_hashtags", empty_tags).alias("top_hashtags")))
 
 
