@@ -54,6 +54,8 @@ def test_batch_load_is_consistent_and_rerun_adds_nothing(spark, sf001, scratch):
     accepted = {r.raw_key for r in run.report.collect() if r.accepted}
     assert {m.raw_key for m in metrics if m.write_status == "success"} == accepted
     assert all(m.aggregation_status == ("success" if m.tweets_written else "skipped") for m in metrics)
+    digest = sorted(map(repr, run.digest.collect()))
+    assert digest == sorted(map(repr, jobs.quality_digest(spark, sf001).collect()))
     dated = LK.read_dated(spark, f"{scratch}/{SK.DATED_ZONE}")
     assert dated.count() == loaded
     files = sum(len(fs) for _, _, fs in os.walk(f"{scratch}/{SK.DATED_ZONE}"))
