@@ -229,6 +229,11 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                        lambda coder, ids: (np.frombuffer(ids, "<i4"), coder.decode(ids)))
 
 
+def encode_ids(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """As ``encode_texts``, without the decoded text."""
+    return map_encoded(docs, id_column, text_column, tokenizer, {"ids": "array<int>"}, lambda coder, ids: (np.frombuffer(ids, "<i4"),))
+
+
 def encoding_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None) -> DataFrame:
     """As ``encode_texts``, with ``n_tokens`` and SHA-256 digests of the IDs and of the decoded text in their place."""
     return map_encoded(docs, id_column, text_column, tokenizer,

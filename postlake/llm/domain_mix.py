@@ -111,7 +111,7 @@ def rate_column(steps: list[list[float]]):
 
 
 def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float], id_column: str = "doc_id",
-                text_column: str = "text", growth: float = 1.0) -> DataFrame:
+                text_column: str = "text", whole: str | None = None) -> DataFrame:
     """Find how often to use each document so that domains meet their shares of all tokens.
 
     ``examples`` has ``id``, ``domain`` and ``text``; rows of other domains or
@@ -138,8 +138,9 @@ def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float],
                                                  ["id", "n_tokens", "domains"])
 
     table = materialize(docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_tokens long, domains array<double>"), "domains")
-    total = (table.agg(F.sum("n_tokens")).first()[0] or 0) * growth
-    targets = np.array(list(shares.values()), float) / sum(shares.values()) * total
+    weights_of = np.array(list(shares.values()), float) / sum(shares.values())
+    own = F.col("domains")[names.index(whole)] / float(weights_of[names.index(whole)]) if whole else F.lit(1)
+    targets = weights_of * (table.agg(F.sum(F.col("n_tokens") * own)).first()[0] or 0)
     chance = (F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return (table.withColumn("rate", rate_column(fit_rates(table, targets)))
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).withColumnRenamed("id", id_column))
