@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from postlake.llm.arrays import FOLDED_CODES, pack, pack_sorted, slices, span_hashes, unpack, unpack_sorted, words
 from postlake.session import materialize
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 END = np.uint64(0x5D3B1A7C9E2F4681)
 """Stands for the end of a text, and before its first word."""
 DISCOUNTED = 5
+SECOND_SHIFT = np.uint64(24)
+"""A pair's second word goes by the upper 40 bits of its hash, enough to tell one word's followers apart."""
 
 
 def _schema(**columns: pa.DataType) -> pa.Schema:
@@ -38,7 +40,7 @@ def _schema(**columns: pa.DataType) -> pa.Schema:
 
 BLOCKS = _schema(block=pa.int64(), ids=pa.list_(pa.int64()), held_out=pa.binary(), lengths=pa.binary(), words=pa.binary(), tokens=pa.binary())
 CELLS = _schema(part=pa.int32(), block=pa.int64(), keys=pa.binary(), more=pa.binary(), weights=pa.binary(), times=pa.binary())
-ANSWERS = _schema(block=pa.int64(), part=pa.int32(), counts=pa.binary(), stats=pa.binary(), tally=pa.list_(pa.int64()))
+ANSWERS = _schema(block=pa.int64(), part=pa.int32(), counts=pa.binary(), stats=pa.binary(), uncovered=pa.binary(), tally=pa.list_(pa.int64()))
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -169,14 +171,14 @@ def _pair_cells(parts: int):
         first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
         times, cuts = _training_times(row, at, len(pairs)), _cuts(names[first], parts)
         return pa.Table.from_pylist(
-            [{"part": i, "block": row["block"], "keys": pack_sorted(names[first[a:b]]), "more": pack(names[second[a:b]]),
+            [{"part": i, "block": row["block"], "keys": pack_sorted(names[first[a:b]]), "more": pack(names[second[a:b]] >> SECOND_SHIFT),
               "weights": pack(counts[second[a:b]]), "times": pack(times[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], CELLS)
     return run
 
 
 def _count_pairs(single: Discounts):
     """Of one range of first words: each pair's training count, and per first word the followers'
-    counts of counts, their total and the sum of their own probabilities."""
+    counts of counts, their total and what their own probabilities leave of 1."""
     def run(cells: pa.Table) -> pa.Table:
         rows = cells.to_pylist()
         kind = np.dtype([("first", np.uint64), ("second", np.uint64)])
@@ -197,13 +199,13 @@ def _count_pairs(single: Discounts):
         firsts, of = np.unique(every["first"][fresh], return_inverse=True)
         seen = counts > 0
         stats = np.stack([*(np.bincount(of[counts == r], minlength=len(firsts)) for r in range(1, DISCOUNTED + 1)),
-                          np.bincount(of[seen], minlength=len(firsts)), np.bincount(of, counts, len(firsts)),
-                          np.bincount(of[seen], single.mass(own[seen]) / max(1, single.total), len(firsts))], axis=1)
+                          np.bincount(of[seen], minlength=len(firsts)), np.bincount(of, counts, len(firsts))], axis=1).astype(np.int64)
+        uncovered = (1 - np.bincount(of[seen], single.mass(own[seen]) / max(1, single.total), len(firsts))).astype(np.float32)
         out, low = [], 0
         for x, pair in zip(rows, keys, strict=True):
             mine = np.searchsorted(firsts, np.unique(pair["first"]))
             out.append({"block": x["block"], "part": x["part"], "counts": pack(counts[at[low : low + len(pair)]].astype(np.uint32)),
-                        "stats": pack(stats[mine].astype(np.float64).ravel())})
+                        "stats": pack(stats[mine].T.ravel()), "uncovered": pack(uncovered[mine])})
             low += len(pair)
         out[0]["tally"] = _tally(counts)
         return pa.Table.from_pylist(out, ANSWERS)
@@ -219,15 +221,16 @@ def _score(single: Discounts, double: Discounts):
         of_words = pc.is_null(answers["stats"])
         own = _in_order(answers.filter(of_words), "counts", np.int64)
         answers = answers.filter(pc.invert(of_words))
-        pair_counts, stats = _in_order(answers, "counts", np.uint32), _in_order(answers, "stats", np.float64).reshape(-1, DISCOUNTED + 3)
+        pair_counts, uncovered = _in_order(answers, "counts", np.uint32), _in_order(answers, "uncovered", np.float32).astype(float)
+        stats = np.concatenate([unpack(x, np.int64).reshape(DISCOUNTED + 2, -1).T for x in answers.sort_by("part")["stats"].to_pylist()])
         pairs, at = _pairs(row)
         firsts, of = np.unique(pairs >> np.uint64(32), return_inverse=True)
         second = (pairs & np.uint64(2**32 - 1)).astype(np.int64)
 
         alone = np.where(own > 0, single.mass(own) / max(1, single.total), single.left)
-        few, distinct, total, covered = stats[:, :DISCOUNTED], stats[:, -3], stats[:, -2], stats[:, -1]
+        few, distinct, total = stats[:, :DISCOUNTED], stats[:, -2], stats[:, -1]
         left = double.leaves(few, distinct) / np.maximum(1, total)
-        share = np.where(total > 0, left / np.maximum(1 - covered, 1e-300), 1)
+        share = np.where(total > 0, left / np.maximum(uncovered, 1e-30), 1)
         p = np.where(pair_counts > 0, double.mass(pair_counts.astype(np.int64)) / np.maximum(1, total)[of], share[of] * alone[second])
 
         tokens, lengths = unpack(row["tokens"], np.uint32), unpack(row["lengths"], np.int64)
