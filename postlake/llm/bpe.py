@@ -179,9 +179,11 @@ class Codec:
         """Each text's IDs as little-endian unsigned 32-bit integers."""
         for low in range(0, len(texts), 256):
             cut = [self.words(x or "") for x in texts[low : low + 256]]
-            self.learn(set().union(*cut))
-            for words in cut:
-                yield b"".join(map(self.ids.__getitem__, words))
+            found = [list(map(self.ids.get, words)) for words in cut]
+            gaps = [None in x for x in found]
+            self.learn({w for gap, words, known in zip(gaps, cut, found) if gap for w, x in zip(words, known) if x is None})
+            for gap, words, known in zip(gaps, cut, found):
+                yield b"".join([self.ids[w] if x is None else x for w, x in zip(words, known)] if gap else known)
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names with spaces between, special ones included."""
