@@ -417,8 +417,7 @@ def _flat_posts(spark, tables_dir):
 def sink_parquet_partitioned(spark, tables_dir):
     """Write the processed zone by batch date and read it back."""
     root = run_folder(spark, "sink-partitioned")
-    path = SK.write_partitioned(_flat_posts(spark, tables_dir), root)
-    return LK.read_partitioned(spark, path)
+    return LK.read_partitioned(spark, SK.write_partitioned(_flat_posts(spark, tables_dir), root))
 
 
 def sink_parquet_dated(spark, tables_dir):
@@ -488,26 +487,26 @@ def etl_process(spark, tables_dir):
 
 # ------------------------------------------------------------------ streaming
 
-def etl_incremental(spark, tables_dir):
+def etl_incremental(spark, tables_dir, files_per_trigger=None):
     """Run the batch load as a stream over landed files; the loaded rows."""
     root = run_folder(spark, "etl-incremental")
-    stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger=1)
+    stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger)
     ST.start_incremental_load(stream, root, f"{root}/_checkpoint")
     return ST.read_loaded(spark, root)
 
 
-def stream_quality_report(spark, tables_dir):
+def stream_quality_report(spark, tables_dir, files_per_trigger=None):
     """Keep the per-file quality report as a stream."""
     root = run_folder(spark, "stream-quality")
-    stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger=1)
+    stream = ST.landed_stream(spark, T.table_glob(tables_dir, "landed_files"), files_per_trigger)
     ST.start_quality_report(stream, f"{root}/quality_report", f"{root}/_checkpoint")
     return ST.read_quality_report(spark, f"{root}/quality_report")
 
 
-def stream_daily_volume(spark, tables_dir):
+def stream_daily_volume(spark, tables_dir, files_per_trigger=None):
     """Keep posts per post date as a stream, late rows included."""
     root = run_folder(spark, "stream-volume")
-    stream = ST.posts_stream(spark, T.table_glob(tables_dir, "processed_posts"), files_per_trigger=1)
+    stream = ST.posts_stream(spark, T.table_glob(tables_dir, "processed_posts"), files_per_trigger)
     ST.start_daily_volume(stream, f"{root}/daily_volume", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/daily_volume")
 

@@ -166,8 +166,8 @@ def validate_flat(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def zero_engagement_warnings(valid_flat: DataFrame) -> DataFrame:
-    eng = sum((F.col(c) for c in COUNTERS[1:]), F.col(COUNTERS[0]))
-    return (valid_flat.filter(eng == 0)
+    # Counter by counter, as the sum of large counters would overflow.
+    return (valid_flat.filter(" AND ".join(f"{c} = 0" for c in COUNTERS))
             .select("batch_id", "raw_key", "pos", "tweet_id",
                     F.concat(F.lit("Tweet "), F.col("tweet_id"), F.lit(" has zero engagement"))
                     .alias("message")))

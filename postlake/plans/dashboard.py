@@ -150,7 +150,7 @@ def low_volume_hours(posts: DataFrame, threshold: int = 10) -> DataFrame:
     hour_text = M.post_hour()
     parts = [F.substring(hour_text, a, n).cast("int") for a, n in [(1, 4), (6, 2), (9, 2), (12, 2)]]
     # wall-clock hours without a zone, so every calendar hour exists exactly once
-    hour_ts = F.when(hour_text.rlike(HOUR_SHAPE),
+    hour_ts = F.when(hour_text.rlike(HOUR_SHAPE) & (parts[0] >= 1),
                      F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
     counts = (posts.select(hour_ts.alias("ts")).filter(F.col("ts").isNotNull())
               .groupBy("ts").agg(F.count("*").alias("tweet_count")))

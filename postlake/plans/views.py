@@ -66,12 +66,15 @@ def hashtag_performance(posts: DataFrame, numeric: str = "double") -> DataFrame:
 
 def user_performance(posts: DataFrame, numeric: str = "double") -> DataFrame:
     """Per (username, user_id): totals, average likes and latest post date."""
-    agg = (posts.groupBy("username", "user_id")
-           .agg(F.count("*").alias("tweet_count"),
-                F.sum("like_count").alias("total_likes"),
-                F.sum("retweet_count").alias("total_retweets"),
-                F.sum(M.engagement()).alias("total_engagement"),
-                F.max(M.post_date()).alias("last_tweet_date")))
+    # By date first: that step is a hash aggregate, and only its few rows are sorted for the latest date.
+    daily = (posts.groupBy("username", "user_id", M.post_date().alias("date"))
+             .agg(F.count("*").alias("tweet_count"),
+                  F.sum("like_count").alias("total_likes"),
+                  F.sum("retweet_count").alias("total_retweets"),
+                  F.sum(M.engagement()).alias("total_engagement")))
+    sums = ["tweet_count", "total_likes", "total_retweets", "total_engagement"]
+    agg = (daily.groupBy("username", "user_id")
+           .agg(*(F.sum(c).alias(c) for c in sums), F.max("date").alias("last_tweet_date")))
     return agg.select("username", "user_id", "tweet_count", "total_likes", "total_retweets",
                       "total_engagement",
                       _numeric(M.round_mean(F.col("total_likes"), F.col("tweet_count"), 2),

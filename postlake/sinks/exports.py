@@ -12,7 +12,9 @@ def export_json(records: DataFrame, path: str) -> str:
     return path
 
 
+# A null is written as \\N, so that it reads back apart from an empty string.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "nullValue": "\\N", "emptyValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -22,11 +22,21 @@ from postlake.schema import COUNTERS
 FILE_COLUMNS = ["raw_key", "bucket", "landed_at"]
 
 
+def _only_value(text: Column, kind: str) -> Column:
+    """The one JSON value that ``text`` holds, or NULL if it does not parse or more follows."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(values) == 1, values[0])
+
+
 def _records_of(body: Column) -> Column:
-    """``array<variant>`` of a body's records, or NULL when the body does not parse."""
-    as_array = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    """``array<variant>`` of a body's records, or NULL when the body does not parse.
+
+    Every record is a VARIANT of its own, so its size limit holds per record
+    and a file may be far larger.
+    """
+    as_array = _only_value(body, "array<variant>")
     lines = F.filter(F.split(body, r"\r?\n"), lambda line: line.rlike(r"\S"))
-    parsed = F.transform(lines, lambda line: F.try_parse_json(line))
+    parsed = F.transform(lines, lambda line: _only_value(line, "variant"))
     as_lines = F.when(~F.exists(parsed, lambda rec: rec.isNull()), parsed)
     return F.coalesce(as_array, as_lines)
 
@@ -46,7 +56,11 @@ def spread(landed: DataFrame) -> DataFrame:
 
 
 def parse_bodies(landed: DataFrame) -> DataFrame:
-    """One row per landed file: file columns, ``readable``, ``n_records`` and ``records``."""
+    """One row per landed file: file columns, ``readable``, ``n_records`` and ``records``.
+
+    A record that names a field twice has its last value.
+    """
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (spread(landed)
             .select(*FILE_COLUMNS, _records_of(F.col("body")).alias("records"))
             .withColumn("readable", F.col("records").isNotNull())

@@ -62,7 +62,10 @@ def start_quality_report(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_quality_report(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop("epoch")
+    shape = QY.quality_report(spark.createDataFrame([], LANDED_FILES)).schema
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], shape)
+    return spark.read.schema(shape).parquet(out_path)
 
 
 def start_daily_volume(stream: DataFrame, out_path: str, checkpoint: str,

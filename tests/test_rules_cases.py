@@ -17,7 +17,7 @@ RAW_CASES = [
                                                     quote_count=0)), True),
     ("id 123", record(id="123"), False),
     ("id with letters", record(id="abc123def456"), False),
-    ("created_at with space", record(created_at="2026-06-19 21:02:51"), False),
+    ("created_at with space", record(created_at="2026-03-08 05:40:17"), False),
     ("empty text", record(text=""), False),
     ("lang english", record(lang="english"), False),
     ("hashtags a string", record(hashtags="AI,Tech"), False),
@@ -29,20 +29,20 @@ RAW_CASES = [
     ("id of 9 digits", record(id="123456789"), False),
     ("id of 10 digits", record(id="1234567890"), True),
     ("id of Arabic-Indic digits", record(id="١" * 12), True),
-    ("numeric id", record(id=1735492817263592468), False),
+    ("numeric id", record(id=2046881357790123456), False),
     ("text of 500 with emoji", record(text="\U0001F600" * 500), True),
     ("text of 501", record(text="x" * 501), False),
     ("username of 50", record(username="u" * 50), True),
     ("username of 51", record(username="u" * 51), False),
-    ("created_at without fraction", record(created_at="2026-06-19T21:02:51Z"), True),
-    ("created_at six fraction digits", record(created_at="2026-06-19T21:02:51.123456Z"), False),
-    ("created_at +07:00", record(created_at="2026-06-19T21:02:51.000+07:00"), True),
-    ("created_at 30 February", record(created_at="2026-02-30T21:02:51.000Z"), False),
-    ("created_at offset +23:59", record(created_at="2026-06-19T21:02:51+23:59"), True),
-    ("created_at offset +05:75", record(created_at="2026-06-19T21:02:51+05:75"), True),
-    ("created_at offset +24:00", record(created_at="2026-06-19T21:02:51+24:00"), False),
-    ("created_at year 0000", record(created_at="0000-06-19T21:02:51.000Z"), False),
-    ("created_at trailing newline", record(created_at="2026-06-19T21:02:51.000Z\n"), False),
+    ("created_at without fraction", record(created_at="2026-03-08T05:40:17Z"), True),
+    ("created_at six fraction digits", record(created_at="2026-03-08T05:40:17.123456Z"), False),
+    ("created_at +07:00", record(created_at="2026-03-08T05:40:17.000+07:00"), True),
+    ("created_at 30 February", record(created_at="2026-02-30T05:40:17.000Z"), False),
+    ("created_at offset +23:59", record(created_at="2026-03-08T05:40:17+23:59"), True),
+    ("created_at offset +05:75", record(created_at="2026-03-08T05:40:17+05:75"), True),
+    ("created_at offset +24:00", record(created_at="2026-03-08T05:40:17+24:00"), False),
+    ("created_at year 0000", record(created_at="0000-03-08T05:40:17.000Z"), False),
+    ("created_at trailing newline", record(created_at="2026-03-08T05:40:17.000Z\n"), False),
     ("lang absent", record(lang=...), True),
     ("lang null", record(lang=None), False),
     ("lang en-US", record(lang="en-US"), False),
@@ -55,7 +55,7 @@ RAW_CASES = [
     ("hashtags empty list", record(hashtags=[]), True),
     ("hashtags null", record(hashtags=None), False),
     ("author_id empty string", record(author_id=""), True),
-    ("author_id number", record(author_id=44196397), False),
+    ("author_id number", record(author_id=730184265), False),
 ]
 
 
