@@ -59,9 +59,10 @@ def fit_domains(examples: DataFrame, domains: list[str]) -> np.ndarray:
     place[common] = np.arange(len(common))
     parts = [(own, place[codes[place[codes] >= 0]], at[place[codes] >= 0]) for own, codes, at in parts]
 
-    counts = np.bincount(labels, minlength=len(domains)) + 1
+    counts = np.bincount(labels, minlength=len(domains))
     weights = np.zeros((len(domains), len(common) + 1))
-    weights[:, -1] = np.log(counts / counts.sum())
+    if len(labels):
+        weights[:, -1] = np.where(counts > 0, np.log(np.maximum(counts, 1) / len(labels)), -1e3)
     seen = np.full_like(weights, 1e-2)
     for _ in range(EPOCHS):
         for own, codes, at in parts:
@@ -84,20 +85,24 @@ def fit_rates(table: DataFrame, targets: np.ndarray) -> list[list[float]]:
     misses, and back to 0 if it falls below. The numbers are scaled by how the
     documents that still have a rate answer to them. Rates are not stored: a
     pass over the table computes them from the steps so far and sums on the
-    cluster what the next step needs.
+    cluster what the next step needs. Steps end when they no longer help.
     """
     steps: list[list[float]] = []
-    n = len(targets)
+    n, before = len(targets), np.inf
     for _ in range(STEPS):
         rate, own = rate_column(steps), lambda k: F.col("domains")[k] * F.col("n_tokens")
         sums = table.withColumn("rate", rate).agg(
             *(F.sum(F.col("rate") * own(k)) for k in range(n)),
             *(F.sum(F.when(F.col("rate") > 0, own(i) * F.col("domains")[k])) for i in range(n) for k in range(n))).first()
         sums = np.array([x or 0 for x in sums], float)
-        missing = targets - sums[:n]
-        if np.abs(missing).sum() <= TOLERANCE * targets.sum():
+        missing, spread = targets - sums[:n], sums[n:].reshape(n, n)
+        off = np.abs(missing).sum()
+        if off <= TOLERANCE * targets.sum() or off > 0.99 * before:
             break
-        steps.append((np.linalg.pinv(sums[n:].reshape(n, n), rcond=1e-9) @ missing).tolist())
+        before = off
+        scale = np.sqrt(np.maximum(np.diag(spread), 1e-12))
+        # Domains that no document tells apart move together.
+        steps.append((np.linalg.pinv(spread / np.outer(scale, scale), rcond=1e-2) @ (missing / scale) / scale).tolist())
     return steps
 
 
@@ -122,7 +127,8 @@ def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float],
     up or down by a hash of the ID, so that its mean is the rate. Null and
     empty texts have no words, and get the rate of their posteriors, which are
     the domains' shares of the examples. Targets that no rates can meet are
-    approached. Without examples all domains are equally likely. Other columns
+    approached. A domain without examples is never predicted; without any
+    examples all domains are equally likely. Other columns
     are ignored; an empty table gives no rows.
     """
     spark, names = docs.sparkSession, list(shares)

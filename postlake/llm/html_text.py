@@ -96,7 +96,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag in VOID or token[3].endswith("/") and tag not in RAW:
             continue
         marks = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token[3])}
-        name = re.sub(r"\d+", "0", " ".join([tag, marks.get("class", ""), marks.get("id", "")])).strip()
+        name = " ".join([tag, *marks.get("class", "").split(), *re.sub(r"\d+", "0", marks.get("id", "")).split()])
         path.append((tag, name))
         noise = None if tag in KEPT else NOISE.search(marks.get("class", "")) or NOISE.search(marks.get("id", ""))
         aside = (tag in ASIDE or noise) and not (inside_main and "header" in (tag, noise and noise[0].lower()[-6:]))
