@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 """Words a worker remembers; beyond that it starts afresh."""
 SIMPLE = regex.compile(r"[\x00-\x1b\x20-ɏ‐-‧€]*")
 """Texts whose lower case and white space Python and the tokenizer see alike, and that are in composed form."""

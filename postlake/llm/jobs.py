@@ -36,7 +36,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as one token stream and read each document's part back."""
     path = run_folder(spark, "token-files") + "/tokens"
     token_files.write_token_files(read(spark, tables_dir, "documents"), path)
-    return token_files.read_token_files(spark, path).drop("ids")
+    return token_files.read_token_files(spark, path, ids=False)
 
 
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:

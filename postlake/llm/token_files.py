@@ -95,10 +95,10 @@ def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", tex
      .mapInArrow(run, RUNS).write.option("compression", "none").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, ids: bool = True) -> DataFrame:
     """The documents of a file set: ``doc_id``, ``start`` (tokens before it), ``n_tokens``, ``ids_crc32`` and ``ids`` (array<int>).
 
-    ``ids_crc32`` is the unsigned CRC-32 of the IDs as little-endian unsigned
+    Without ``ids`` that column is left out. ``ids_crc32`` is the unsigned CRC-32 of the IDs as little-endian unsigned
     32-bit integers. An empty file set gives no rows.
     """
     runs = spark.read.schema(RUNS).parquet(path)
@@ -113,10 +113,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 stream = np.concatenate([from_planes(x) for x in row["blocks"]])
                 stops = np.cumsum(row["lengths"])
                 starts = stops - row["lengths"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + before[row["shard"]] + row["start"]), pa.array(row["lengths"], pa.int64()),
-                     pa.array([zlib.crc32(stream[a:b]) for a, b in zip(starts, stops)], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.append(starts, stops[-1]).astype(np.int32)), pa.array(stream.view("<i4")))],
-                    ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
-
-    return runs.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+                columns = {"doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(starts + before[row["shard"]] + row["start"]),
+                           "n_tokens": pa.array(row["lengths"], pa.int64()),
+                           "ids_crc32": pa.array([zlib.crc32(stream[a:b]) for a, b in zip(starts, stops)], pa.int64())}
+                if ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(starts, stops[-1]).astype(np.int32)), pa.array(stream.view("<i4")))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return runs.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * ids)
