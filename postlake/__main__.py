@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder with one <table>.parquet per table")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--out", default=None, help="write the result here instead of printing it")
+    parser.add_argument("--out", default=None, help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
     if args.job == "list":
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"postlake-{args.job}")
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", "true")
         getattr(writer, args.format)(args.out)

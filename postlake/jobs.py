@@ -508,7 +508,7 @@ def stream_daily_volume(spark, tables_dir, files_per_trigger=None):
     root = run_folder(spark, "stream-volume")
     stream = ST.posts_stream(spark, T.table_glob(tables_dir, "processed_posts"), files_per_trigger)
     ST.start_daily_volume(stream, f"{root}/daily_volume", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/daily_volume")
+    return ST.read_daily_volume(spark, f"{root}/daily_volume")
 
 
 def share_and_rate_kpis(spark, tables_dir):

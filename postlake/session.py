@@ -75,7 +75,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def materialize(df, label: str):
+def materialize(df, label: str, partition_by: str | None = None):
     """Write ``df`` as Parquet under the shared checkpoint root and read it back.
 
     This cuts the lineage like a reliable checkpoint (a lost executor
@@ -84,5 +84,5 @@ def materialize(df, label: str):
     """
     spark = df.sparkSession
     path = run_folder(spark, f"stage-{label}") + "/data"
-    df.write.mode("overwrite").parquet(path)
+    df.write.partitionBy(*([partition_by] if partition_by else [])).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

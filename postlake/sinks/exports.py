@@ -1,4 +1,4 @@
-"""Exports of records in JSON and CSV."""
+"""Exports of records in JSON and CSV, each to a folder that does not exist yet."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 def export_json(records: DataFrame, path: str) -> str:
     """Write records as UTF-8 JSON Lines; nested fields, list order, quotes,
     newlines and emoji are kept (non-ASCII is not escaped)."""
-    records.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    records.write.option("encoding", "UTF-8").json(path)
     return path
 
 
@@ -24,5 +24,5 @@ def export_csv(rows: DataFrame, path: str) -> bool:
     whether anything was written."""
     if rows.isEmpty():
         return False
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.options(**CSV_OPTIONS).csv(path)
     return True

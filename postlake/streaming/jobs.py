@@ -1,23 +1,25 @@
 """Streaming versions of the batch load, the quality report and the daily volume.
 
 Progress lives in a checkpoint folder, so a stopped job resumes where it left
-off. Outputs are written per micro-batch with idempotent keys (the batch of
-each landed file, or the epoch), so a micro-batch replayed after a failure
-overwrites its own output instead of adding a copy.
+off. Outputs are added per micro-batch and keyed (by the batch of each landed
+file, or the epoch), so a micro-batch replayed after a failure takes the place
+of its own output instead of adding a copy (see :mod:`postlake.loads`).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.functions import metrics as M
+from postlake.loads import LOAD_ID, add_load, current_rows
 from postlake.operators import flatten as FL
 from postlake.operators import quality as QY
 from postlake.plans import pipelines as PL
 from postlake.schema import FLAT, FLAT_COLUMNS, LANDED_FILES, STORED
-from postlake.session import materialize, path_exists
+from postlake.session import path_exists
 from postlake.sinks import lake as SK
 
 
@@ -47,14 +49,11 @@ def start_quality_report(stream: DataFrame, out_path: str, checkpoint: str,
                          available_now: bool = True):
     """Append each micro-batch's quality report rows to ``out_path``.
 
-    Each micro-batch is written under ``epoch=<id>`` with dynamic overwrite, so
-    a replayed epoch replaces its own rows; with the checkpoint, no file is
+    A replayed epoch replaces its own rows; with the checkpoint, no file is
     reported twice or skipped across restarts.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        (QY.quality_report(batch).withColumn("epoch", F.lit(int(epoch)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(out_path))
+        add_load(QY.quality_report(batch).withColumn("epoch", F.lit(int(epoch))), out_path, "epoch")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -65,19 +64,22 @@ def read_quality_report(spark: SparkSession, out_path: str) -> DataFrame:
     shape = QY.quality_report(spark.createDataFrame([], LANDED_FILES)).schema
     if not path_exists(spark, out_path):
         return spark.createDataFrame([], shape)
-    return spark.read.schema(shape).parquet(out_path)
+    stored = T.StructType([*shape.fields, T.StructField("epoch", T.IntegerType()),
+                           T.StructField(LOAD_ID, T.StringType())])
+    return current_rows(spark.read.schema(stored).parquet(out_path), out_path, "epoch").select(*shape.names)
 
 
 def start_daily_volume(stream: DataFrame, out_path: str, checkpoint: str,
                        available_now: bool = True):
     """Keep posts per post date in a state store; after every micro-batch the
-    complete (calendar-sized) result replaces ``out_path``. Late rows update
-    their own, earlier date; nothing is dropped for lateness."""
+    complete (calendar-sized) result is added to ``out_path``, where
+    :func:`read_daily_volume` takes the newest. Late rows update their own,
+    earlier date; nothing is dropped for lateness."""
     counts = (stream.groupBy(M.post_date().alias("tweet_date"))
               .agg(F.count("*").alias("tweet_count")))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        add_load(batch.withColumn("result", F.lit("daily volume")), out_path, "result", [LOAD_ID])
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -85,31 +87,34 @@ def start_daily_volume(stream: DataFrame, out_path: str, checkpoint: str,
     return _run(writer.start(), available_now)
 
 
+def read_daily_volume(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest result of :func:`start_daily_volume`: ``tweet_date, tweet_count``."""
+    shape = f"tweet_date string, tweet_count long, result string, {LOAD_ID} string"
+    return current_rows(spark.read.schema(shape).parquet(out_path), out_path, "result").drop("result")
+
+
 def start_incremental_load(stream: DataFrame, out_root: str, checkpoint: str,
                            min_rate: float = QY.DEFAULT_MIN_RATE, available_now: bool = True):
     """Run the batch load on each micro-batch of landed files.
 
     Per micro-batch: quality report per file, gate, flatten, flat re-check,
     dated Parquet and JSON copy, and the loaded rows (with ``raw_key`` and
-    ``pos``) under ``loaded/batch_id=<id>``. Batch IDs derive from the file
-    key, so a replayed micro-batch rewrites the same batch folders. A late
-    file lands in the partition of its own batch time.
+    ``pos``) under ``loaded/``. Batch IDs derive from the file key, so a
+    replayed micro-batch replaces the same batches. A late file lands in the
+    partition of its own batch time.
     """
-    loaded_path = f"{out_root}/loaded"
-    report_path = f"{out_root}/reports/quality_report"
-
     def write(batch: DataFrame, epoch: int) -> None:
-        report, valid = PL.accepted_records(batch, min_rate)
-        flat = PL.flat_recheck(FL.flat_from_valid(valid).select("raw_key", "pos", *FLAT_COLUMNS))
-        flat = materialize(SK.assign_pieces(flat), f"incremental-{epoch}")
-        (report.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(report_path))
+        checks = PL.gated_checks(batch, min_rate).persist(StorageLevel.MEMORY_AND_DISK)
+        add_load(PL.report_of(checks).withColumn("epoch", F.lit(int(epoch))),
+                 f"{out_root}/reports/quality_report", "epoch")
+        flat = SK.stage_by_date(PL.flat_recheck(
+            FL.flat_from_valid(PL.valid_of_accepted(checks)).select("raw_key", "pos", *FLAT_COLUMNS)))
+        checks.unpersist()
         if flat.isEmpty():
             return
         SK.write_dated(flat, out_root)
         SK.write_json_backup(flat, out_root)
-        (flat.drop(*SK.PIECE_COLUMNS).repartition("batch_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(loaded_path))
+        add_load(flat, f"{out_root}/loaded", "batch_id", [SK.BATCH_DATE])
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -123,4 +128,5 @@ def read_loaded(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/loaded"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select("raw_key", "pos", *FLAT_COLUMNS)
+    stored = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType())])
+    return current_rows(spark.read.schema(stored).parquet(path), path).select(*schema.names)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from postlake import jobs
 from postlake.plans import pipelines as PL
+from postlake.schema import FLAT_COLUMNS
 from postlake.sinks import lake as SK
 from postlake.sources import lake as LK
 from postlake.sources import tables as T
@@ -57,11 +58,12 @@ def test_batch_load_is_consistent_and_rerun_adds_nothing(spark, sf001, scratch):
     digest = sorted(map(repr, run.digest.collect()))
     assert digest == sorted(map(repr, jobs.quality_digest(spark, sf001).collect()))
     dated = LK.read_dated(spark, f"{scratch}/{SK.DATED_ZONE}")
-    assert dated.count() == loaded
-    files = sum(len(fs) for _, _, fs in os.walk(f"{scratch}/{SK.DATED_ZONE}"))
+    rows = sorted(map(repr, dated.select(*FLAT_COLUMNS).collect()))
+    assert rows == sorted(map(repr, run.loaded.select(*FLAT_COLUMNS).collect()))
+    # a second run adds files, but the zone still reads as one copy of each batch
     PL.etl_batch(landed, objects, scratch)
-    assert LK.read_dated(spark, f"{scratch}/{SK.DATED_ZONE}").count() == loaded
-    assert sum(len(fs) for _, _, fs in os.walk(f"{scratch}/{SK.DATED_ZONE}")) == files
+    again = LK.read_dated(spark, f"{scratch}/{SK.DATED_ZONE}").select(*FLAT_COLUMNS)
+    assert sorted(map(repr, again.collect())) == rows
 
 
 def test_ingest_then_process_round_trip(spark, sf001, scratch):
@@ -78,6 +80,7 @@ def test_ingest_then_process_round_trip(spark, sf001, scratch):
     assert all(s.status == "success" for s in status)
     processed = LK.read_partitioned(spark, f"{scratch}/{SK.PROCESSED_ZONE}")
     assert processed.count() == sum(s.tweets_count for s in status)
+    assert spark.table(PL.PROCESSED_VIEW).count() == processed.count()
 
 
 def test_registered_views_resolve_in_sql(spark, sf0001):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlake.schema import FLAT_COLUMNS, STORED_COLUMNS
@@ -56,13 +58,13 @@ def test_pruned_count_reads_one_month(spark, scratch):
 def test_dated_zone_round_trip_and_range(spark, scratch):
     flat = posts(spark, ROWS).select(*FLAT_COLUMNS)
     SK.write_dated(flat, scratch)
-    assert sorted(os.listdir(f"{scratch}/tweets/2026/06/01")) == [
-        f"tweets_060000_{'a' * 32}.snappy.parquet", f"tweets_120000_{'b' * 32}.snappy.parquet"]
+    folders = [f for f in os.listdir(f"{scratch}/tweets/2026/06/01") if f.startswith("batch=")]
+    assert sorted(folders) == [f"batch={'a' * 32}", f"batch={'b' * 32}"]
     back = LK.read_dated(spark, f"{scratch}/tweets")
     assert _rows(back, STORED_COLUMNS) == _rows(posts(spark, ROWS), STORED_COLUMNS)
     june = LK.read_dated(spark, f"{scratch}/tweets", "2026-06-01", "2026-06-30")
     assert june.count() == 3
-    SK.write_dated(flat, scratch)  # rewriting replaces each batch's file
+    SK.write_dated(flat, scratch)  # rewriting replaces each batch
     assert LK.read_dated(spark, f"{scratch}/tweets").count() == 4
 
 
@@ -70,7 +72,7 @@ def test_json_backup_is_utf8_and_exact(spark, scratch):
     flat = posts(spark, ROWS).select(*FLAT_COLUMNS)
     SK.write_json_backup(flat, scratch)
     folder = f"{scratch}/tweets-raw/2026/06/01"
-    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in os.listdir(folder))
+    text = "".join(f.read_text("utf-8") for f in pathlib.Path(folder).rglob("*.json"))
     assert "😀 ünï" in text
     back = LK.read_dated(spark, f"{scratch}/tweets-raw", fmt="json").select(*FLAT_COLUMNS)
     assert _rows(back, FLAT_COLUMNS) == _rows(flat, FLAT_COLUMNS)
@@ -102,14 +104,37 @@ def test_processed_view_picks_up_new_partitions(spark, scratch):
     assert {r.month: r.n for r in got} == {6: 3, 7: 1}
 
 
-def test_large_batch_is_split_into_pieces(spark, scratch):
-    rows = posts(spark, [{"tweet_id": str(10**12 + i), "batch_id": "d" * 32,
-                          "batch_datetime": "2026-06-03 08:30:00"} for i in range(50)])
-    written = SK.write_batch_files(rows.select(*FLAT_COLUMNS), f"{scratch}/z", rows_per_file=20)
-    names = sorted(os.path.basename(r.path) for r in written.collect())
-    assert names == [f"tweets_083000_{'d' * 32}-{k:05d}of00003.snappy.parquet" for k in range(3)]
-    assert sum(r.rows for r in written.collect()) == 50
-    again = SK.write_batch_files(rows.select(*FLAT_COLUMNS), f"{scratch}/z", rows_per_file=20)
-    assert sorted(os.path.basename(r.path) for r in again.collect()) == names
-    back = LK.read_dated(spark, f"{scratch}/z")
-    assert back.count() == 50
+@pytest.mark.parametrize("days, count", [(0, 5), (0, 90), (1, 50)])
+def test_rewritten_batch_leaves_one_copy(spark, scratch, days, count):
+    """With fewer rows, more rows or another batch time."""
+    def batch(n, day):
+        return posts(spark, [{"tweet_id": str(10**12 + i), "batch_id": "d" * 32, "like_count": day,
+                              "batch_datetime": f"2026-06-{day:02d} 08:30:00"} for i in range(n)])
+
+    for rows in [batch(50, 3), batch(count, 3 + days)]:
+        flat = rows.select(*FLAT_COLUMNS)
+        path = SK.write_partitioned(flat, scratch)
+        SK.write_dated(flat, scratch)
+        SK.write_json_backup(flat, scratch)
+    want = _rows(flat, FLAT_COLUMNS)
+    assert _rows(LK.read_partitioned(spark, path), FLAT_COLUMNS) == want
+    assert _rows(LK.read_dated(spark, f"{scratch}/tweets"), FLAT_COLUMNS) == want
+    assert _rows(LK.read_dated(spark, f"{scratch}/tweets-raw", fmt="json"), FLAT_COLUMNS) == want
+    first_day = LK.read_dated(spark, f"{scratch}/tweets", "2026-06-03", "2026-06-03")
+    assert first_day.count() == (0 if days else count)
+
+
+def test_unfinished_load_is_not_seen(spark, scratch):
+    flat = posts(spark, ROWS).select(*FLAT_COLUMNS)
+    path = SK.write_partitioned(flat, scratch)
+    # made-up leftovers of a load that failed before it was noted
+    (flat.selectExpr("*", "'9' AS load_id", "'2026' AS year", "'06' AS month", "'01' AS day")
+     .write.mode("append").partitionBy("year", "month", "day").parquet(path))
+    assert _rows(LK.read_partitioned(spark, path), FLAT_COLUMNS) == _rows(flat, FLAT_COLUMNS)
+
+
+def test_empty_input_reads_back_empty(spark, scratch):
+    flat = posts(spark, ROWS).select(*FLAT_COLUMNS).limit(0)
+    assert LK.read_partitioned(spark, SK.write_partitioned(flat, scratch)).count() == 0
+    SK.write_dated(flat, scratch)
+    assert LK.read_dated(spark, f"{scratch}/tweets").count() == 0

@@ -50,7 +50,8 @@ def test_daily_volume_stream_counts_late_rows(spark, sf001, scratch):
     _split(posts, "batch_id", src, 4)
     out, ckpt = f"{scratch}/volume", f"{scratch}/ckpt"
     ST.start_daily_volume(ST.posts_stream(spark, src, 1), out, ckpt)
-    got = spark.read.parquet(out)
+    ST.start_daily_volume(ST.posts_stream(spark, src, 1), out, ckpt)  # a restart adds nothing
+    got = ST.read_daily_volume(spark, out)
     want = Q.tweet_volume(posts)
     assert _rows(got, ["tweet_date", "tweet_count"]) == _rows(want, ["tweet_date", "tweet_count"])
 
