@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 Parquet table per name (``processed_posts``, ``landed_files``, ``handoffs``,
-``lake_objects``). Jobs that write (sinks, pipelines, streams) write under a
+``lake_objects``, ``process_runs``). Jobs that write (sinks, pipelines, streams) write under a
 fresh folder inside the session's shared checkpoint root and return what they
 wrote, read back.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.operators import flatten as FL
 from postlake.operators import maintenance as MT
 from postlake.operators import merge as MG
+from postlake.operators import monitoring as MO
 from postlake.operators import quality as QY
 from postlake.operators import replay as RP
 from postlake.operators import summary as SM
@@ -22,7 +23,7 @@ from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
 from postlake.plans import pipelines as PL
 from postlake.plans import views as W
-from postlake.schema import EXPORT, FLAT_COLUMNS, RAW_FIELDS, STORED, VALID_RECORD
+from postlake.schema import EXPORT, FLAT_COLUMNS, RAW_FIELDS, VALID_RECORD
 from postlake.session import run_folder
 from postlake.sinks import exports as EX
 from postlake.sinks import lake as SK
@@ -320,6 +321,17 @@ def quality_gate(spark, tables_dir):
     return QY.quality_gate(_landed(spark, tables_dir))
 
 
+def quality_trend(spark, tables_dir):
+    """Per landed day: files, unreadable files, valid share and duplicate rate."""
+    return MO.quality_trend(_landed(spark, tables_dir))
+
+
+def processing_lag(spark, tables_dir):
+    """Per batch: delay from landing to hand-off and to the end of processing."""
+    return MO.processing_lag(_landed(spark, tables_dir), _handoffs(spark, tables_dir),
+                             T.load(spark, tables_dir, "process_runs"))
+
+
 def nonempty_gate(spark, tables_dir):
     """Per hand-off: records, valid flat rows and acceptance."""
     return QY.nonempty_gate(_handoffs(spark, tables_dir), _landed(spark, tables_dir))
@@ -384,11 +396,11 @@ def archive_plan(spark, tables_dir):
     return MT.archive_plan(T.lake_objects(spark, tables_dir))
 
 
-def merge_latest_posts(spark, tables_dir):
-    """Merge every stored row into an empty current table, store it, read it back."""
-    path = run_folder(spark, "current-posts") + "/current"
-    MG.merge_latest_posts(None, _posts(spark, tables_dir)).write.parquet(path)
-    return spark.read.schema(STORED).parquet(path)
+def merge_latest_posts(spark, tables_dir, table=None):
+    """Upsert every stored row into the current table at ``table`` (default: a new one)."""
+    path = table or run_folder(spark, "current-posts") + "/current"
+    MG.upsert_latest_posts(_posts(spark, tables_dir), path)
+    return MG.read_latest_posts(spark, path)
 
 
 # ----------------------------------------------------------- sampling, replay

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postlake.schema import COUNTERS, STORED_COLUMNS
+from postlake.loads import LOAD_ID, add_load, current_rows
+from postlake.schema import COUNTERS, STORED, STORED_COLUMNS
+from postlake.session import materialize, path_exists
 
 OTHER_COLUMNS = [c for c in STORED_COLUMNS if c not in COUNTERS + ["tweet_id"]]
 
@@ -33,6 +36,38 @@ def merge_latest_posts(current: DataFrame | None, updates: DataFrame) -> DataFra
     return merged.select(*[out[c].alias(c) for c in STORED_COLUMNS])
 
 
+# Posts are dealt over this many parts of the current table; a stored table depends on it.
+PARTS = 256
+PART = "part"
+
+
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PART, F.pmod(F.xxhash64("tweet_id"), F.lit(PARTS)).cast("int"))
+
+
+def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The current table that :func:`upsert_latest_posts` keeps at ``path``; empty if there is none."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED)
+    stored = T.StructType([*STORED.fields, T.StructField(LOAD_ID, T.StringType()),
+                           T.StructField(PART, T.IntegerType())])
+    return current_rows(spark.read.schema(stored).parquet(path), path, PART).select(*STORED_COLUMNS)
+
+
+def upsert_latest_posts(updates: DataFrame, path: str) -> None:
+    """Merge ``updates`` into the current table at ``path``.
+
+    Only the parts that hold a changed post are written; the same updates
+    again write nothing.
+    """
+    current = read_latest_posts(updates.sparkSession, path)
+    merged = materialize(_with_part(merge_latest_posts(current, updates)), "merged-posts")
+    changed = merged.select(*STORED_COLUMNS).exceptAll(current)
+    parts = [r[0] for r in _with_part(changed).select(PART).distinct().collect()]
+    if parts:
+        add_load(merged.where(F.col(PART).isin(parts)).hint("rebalance", PART), path, PART, [PART])
+
+
 # Reference SQL (DuckDB) for the fixed part of the merge: each post's latest batch
 # stamp and its counters at their maximum. The other columns may come from any
 # row of the latest batch, so only these columns are compared.

@@ -72,9 +72,18 @@ LAKE_OBJECTS = T.StructType([
     T.StructField("storage_class", T.StringType()),
 ])
 
+PROCESS_RUNS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("attempt", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "processed_posts": STORED,
     "landed_files": LANDED_FILES,
     "handoffs": HANDOFFS,
     "lake_objects": LAKE_OBJECTS,
+    "process_runs": PROCESS_RUNS,
 }

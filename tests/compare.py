@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["processed_posts", "landed_files", "handoffs", "lake_objects"]
+TABLES = ["processed_posts", "landed_files", "handoffs", "lake_objects", "process_runs"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

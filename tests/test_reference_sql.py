@@ -8,6 +8,7 @@ from postlake import jobs
 from postlake.operators import flatten as FL
 from postlake.operators import maintenance as MT
 from postlake.operators import merge as MG
+from postlake.operators import monitoring as MO
 from postlake.operators import summary as SM
 from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
@@ -46,6 +47,7 @@ CASES = {
     "low_volume_hours": D.LOW_VOLUME_HOURS_SQL,
     "filtered_slice": D.FILTERED_SLICE_SQL,
     "pruned_count": D.PRUNED_COUNT_SQL,
+    "processing_lag": MO.PROCESSING_LAG_SQL,
     "storage_stats": MT.STORAGE_STATS_SQL,
     "retention_cleanup": MT.RETENTION_CLEANUP_SQL,
     "archive_plan": MT.ARCHIVE_PLAN_SQL,
