@@ -53,7 +53,7 @@ WITH messages AS (SELECT DISTINCT * FROM handoffs),
               UNION ALL
               SELECT raw_key, NULL, NULL FROM landed_files l
               WHERE NOT EXISTS (SELECT 1 FROM handoffs h WHERE h.raw_key = l.raw_key))
-SELECT k.raw_key, k.batch_id, l.landed_at,
+SELECT k.raw_key, k.batch_id, l.landed_at::TIMESTAMP AS landed_at,
        (epoch_us(k.emitted_at) - epoch_us(l.landed_at)) / 1e6 AS handoff_delay_seconds,
        ((SELECT epoch_us(min(finished_at)) FROM process_runs r WHERE r.batch_id = k.batch_id)
          - epoch_us(l.landed_at)) / 1e6 AS processing_delay_seconds,
