@@ -25,6 +25,8 @@ LEAST_ROWS = 10
 """Documents of these that must have a word for it to count."""
 EPOCHS = 8
 STEPS = 50
+HALVINGS = 4
+"""Times that a step which makes things worse is halved before it is taken back."""
 TOLERANCE = 1e-4
 
 
@@ -82,28 +84,38 @@ def fit_rates(table: DataFrame, targets: np.ndarray) -> list[list[float]]:
 
     A document's rate starts at 1. Each step moves it by its domains'
     probabilities times one number per domain, down the gradient of the squared
-    misses, and back to 0 if it falls below. The numbers are scaled by how the
-    documents that still have a rate answer to them. Rates are not stored: a
-    pass over the table computes them from the steps so far and sums on the
-    cluster what the next step needs. Steps end when they no longer help.
+    misses, and back to its ``least`` rate if it falls below. The numbers are
+    scaled by how the documents above their least rate answer to them. Rates
+    are not stored: a pass over the table computes them from the steps so far
+    and sums on the cluster what the next step needs. A step that makes the
+    misses worse is halved, and taken back if that does not help either. Steps
+    end when they no longer help. A target of NaN leaves its domain as it comes.
     """
     steps: list[list[float]] = []
-    n, before = len(targets), np.inf
-    for _ in range(STEPS):
-        rate, own = rate_column(steps), lambda k: F.col("domains")[k] * F.col("n_tokens")
-        sums = table.withColumn("rate", rate).agg(
+    n, before, halvings = len(targets), np.inf, 0
+    aimed = np.flatnonzero(~np.isnan(targets))
+    while True:
+        own = lambda k: F.col("domains")[k] * F.col("n_tokens")
+        sums = table.withColumn("rate", rate_column(steps)).agg(
             *(F.sum(F.col("rate") * own(k)) for k in range(n)),
-            *(F.sum(F.when(F.col("rate") > 0, own(i) * F.col("domains")[k])) for i in range(n) for k in range(n))).first()
+            *(F.sum(F.when(F.col("rate") > F.col("least"), own(i) * F.col("domains")[k])) for i in range(n) for k in range(n))).first()
         sums = np.array([x or 0 for x in sums], float)
-        missing, spread = targets - sums[:n], sums[n:].reshape(n, n)
+        missing, spread = (targets - sums[:n])[aimed], sums[n:].reshape(n, n)[np.ix_(aimed, aimed)]
         off = np.abs(missing).sum()
-        if off <= TOLERANCE * targets.sum() or off > 0.99 * before:
-            break
-        before = off
+        if off >= before:
+            if halvings == HALVINGS:
+                return steps[:-1]
+            steps[-1] = [x / 2 for x in steps[-1]]
+            halvings += 1
+            continue
+        if off <= TOLERANCE * targets[aimed].sum() or off > 0.99 * before or len(steps) == STEPS:
+            return steps
+        before, halvings = off, 0
         scale = np.sqrt(np.maximum(np.diag(spread), 1e-12))
         # Domains that no document tells apart move together.
-        steps.append((np.linalg.pinv(spread / np.outer(scale, scale), rcond=1e-2) @ (missing / scale) / scale).tolist())
-    return steps
+        step = np.zeros(n)
+        step[aimed] = np.linalg.pinv(spread / np.outer(scale, scale), rcond=1e-2) @ (missing / scale) / scale
+        steps.append(step.tolist())
 
 
 def rate_column(steps: list[list[float]]):
@@ -111,17 +123,19 @@ def rate_column(steps: list[list[float]]):
     if not steps:
         return F.lit(1.0)
     path = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    moved = lambda rate, step: F.greatest(F.lit(0.0), rate + F.aggregate(F.zip_with(step, F.col("domains"), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y))
+    moved = lambda rate, step: F.greatest(F.col("least"), rate + F.aggregate(F.zip_with(step, F.col("domains"), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y))
     return F.aggregate(path, F.lit(1.0), moved)
 
 
 def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float], id_column: str = "doc_id",
-                text_column: str = "text", whole: str | None = None) -> DataFrame:
+                text_column: str = "text", whole: str | None = None, hold: bool = False) -> DataFrame:
     """Find how often to use each document so that domains meet their shares of all tokens.
 
     ``examples`` has ``id``, ``domain`` and ``text``; rows of other domains or
     without one are left out. ``shares`` are relative weights; the target total
-    is ``growth`` times the words of ``docs``. Returns one row per row of
+    is the words of ``docs``, or with ``whole`` as many as let that domain keep
+    all it has. With ``hold``, documents most likely of that domain are used
+    once each, and only the others' rates move. Returns one row per row of
     ``docs``: the ID, ``n_tokens`` (words), ``domains`` (probabilities, in the
     order of ``shares``), ``rate`` (0 or more) and ``copies``, the rate rounded
     up or down by a hash of the ID, so that its mean is the rate. Null and
@@ -147,6 +161,10 @@ def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float],
     weights_of = np.array(list(shares.values()), float) / sum(shares.values())
     own = F.col("domains")[names.index(whole)] / float(weights_of[names.index(whole)]) if whole else F.lit(1)
     targets = weights_of * (table.agg(F.sum(F.col("n_tokens") * own)).first()[0] or 0)
+    table = table.withColumn("least", F.lit(0.0))
+    if hold:
+        likely = F.col("domains")[names.index(whole)] >= F.array_max("domains")
+        table, targets[names.index(whole)] = table.withColumn("least", likely.cast("double")), np.nan
     chance = (F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return (table.withColumn("rate", rate_column(fit_rates(table, targets)))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).withColumnRenamed("id", id_column))
+            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("least").withColumnRenamed("id", id_column))
