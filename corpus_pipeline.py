@@ -58,13 +58,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out toxic documents to their share of tokens; those more likely clean are used once."""
+    """Thin out toxic documents to their share of tokens at most; those more likely clean are used once."""
     docs = _keyed(docs)
     examples = domain_examples(read(spark, sf_dir, "labels"), docs)
     examples = examples.withColumn("domain", F.when(F.col("domain") == "toxic", "toxic").when(F.col("domain").isNotNull(), "clean"))
-    rates = mix_domains(docs, examples, TOKEN_SHARES, "row", whole="clean", hold=True).groupBy("row").agg(F.max("copies").alias("copies"))
-    return (docs.join(rates.where("copies > 0"), "row")
-            .withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*COLUMNS))
+    rates = mix_domains(docs, examples, TOKEN_SHARES, "row", whole="clean", thin=True)
+    return docs.join(rates.where("copies > 0"), "row", "left_semi").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

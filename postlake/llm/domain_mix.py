@@ -84,8 +84,8 @@ def fit_rates(table: DataFrame, targets: np.ndarray) -> list[list[float]]:
 
     A document's rate starts at 1. Each step moves it by its domains'
     probabilities times one number per domain, down the gradient of the squared
-    misses, and back to its ``least`` rate if it falls below. The numbers are
-    scaled by how the documents above their least rate answer to them. Rates
+    misses, and back to its ``least`` or ``most`` rate if it passes that. The numbers
+    are scaled by how the documents above their least rate answer. Rates
     are not stored: a pass over the table computes them from the steps so far
     and sums on the cluster what the next step needs. A step that makes the
     misses worse is halved, and taken back if that does not help either. Steps
@@ -123,19 +123,21 @@ def rate_column(steps: list[list[float]]):
     if not steps:
         return F.lit(1.0)
     path = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    moved = lambda rate, step: F.greatest(F.col("least"), rate + F.aggregate(F.zip_with(step, F.col("domains"), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y))
+    moved = lambda rate, step: F.greatest(F.col("least"), F.least(F.col("most"), rate + F.aggregate(
+        F.zip_with(step, F.col("domains"), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)))
     return F.aggregate(path, F.lit(1.0), moved)
 
 
 def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float], id_column: str = "doc_id",
-                text_column: str = "text", whole: str | None = None, hold: bool = False) -> DataFrame:
+                text_column: str = "text", whole: str | None = None, thin: bool = False) -> DataFrame:
     """Find how often to use each document so that domains meet their shares of all tokens.
 
     ``examples`` has ``id``, ``domain`` and ``text``; rows of other domains or
     without one are left out. ``shares`` are relative weights; the target total
     is the words of ``docs``, or with ``whole`` as many as let that domain keep
-    all it has. With ``hold``, documents most likely of that domain are used
-    once each, and only the others' rates move. Returns one row per row of
+    all it has. With ``thin``, documents most likely of that domain are used
+    once each and the others at most once: the other domains' shares are then
+    upper bounds, and a domain that holds less stays as it is. Returns one row per row of
     ``docs``: the ID, ``n_tokens`` (words), ``domains`` (probabilities, in the
     order of ``shares``), ``rate`` (0 or more) and ``copies``, the rate rounded
     up or down by a hash of the ID, so that its mean is the rate. Null and
@@ -161,10 +163,13 @@ def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float],
     weights_of = np.array(list(shares.values()), float) / sum(shares.values())
     own = F.col("domains")[names.index(whole)] / float(weights_of[names.index(whole)]) if whole else F.lit(1)
     targets = weights_of * (table.agg(F.sum(F.col("n_tokens") * own)).first()[0] or 0)
-    table = table.withColumn("least", F.lit(0.0))
-    if hold:
-        likely = F.col("domains")[names.index(whole)] >= F.array_max("domains")
-        table, targets[names.index(whole)] = table.withColumn("least", likely.cast("double")), np.nan
+    least, most = F.lit(0.0), F.lit(float("inf"))
+    if thin:
+        least, most = (F.col("domains")[names.index(whole)] >= F.array_max("domains")).cast("double"), F.lit(1.0)
+        held = table.agg(*(F.sum(F.col("n_tokens") * F.col("domains")[k]) for k in range(len(names)))).first()
+        targets = np.minimum(targets, [x or 0 for x in held])
+        targets[names.index(whole)] = np.nan
+    table = table.withColumns({"least": least, "most": most})
     chance = (F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return (table.withColumn("rate", rate_column(fit_rates(table, targets)))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("least").withColumnRenamed("id", id_column))
+            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("least", "most").withColumnRenamed("id", id_column))
