@@ -15,15 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import FOLDED_CODES, Slice, slices, span_hashes, words
+from postlake.llm.arrays import FOLDED_CODES, WHITE, Slice, runs, slices, span_hashes, words
 from postlake.session import materialize
 
 FEATURES = 1 << 18
 TRAINING_ROWS = 8_000
-"""Labelled documents that the classifier is fitted on, give or take chance; a hash of the ID picks them."""
+"""Labelled documents that the classifier is fitted on, give or take chance; a hash of the ID picks them.
+Each domain has an equal part, and what a rare one leaves goes to the others."""
 LEAST_ROWS = 10
 """Documents of these that must have a word for it to count."""
 EPOCHS = 8
+SIGNS = np.isin(np.arange(256), [c for c in range(33, 127) if not chr(c).isalnum()])
 STEPS = 50
 HALVINGS = 4
 """Times that a step which makes things worse is halved before it is taken back."""
@@ -31,11 +33,12 @@ TOLERANCE = 1e-4
 
 
 def _features(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words per row; then the distinct hashed words and their rows."""
-    starts, ends, rows = words(part)
+    """Words per row; then the distinct hashed words, without punctuation, and their rows."""
+    n_words = np.bincount(words(part)[2], minlength=part.rows)
+    starts, ends, rows = runs(~(WHITE | SIGNS)[part.data], part.offsets)
     codes = (span_hashes(part.data, starts, ends, FOLDED_CODES) & np.uint64(FEATURES - 1)).astype(np.int64)
     distinct = np.unique(rows * FEATURES + codes)
-    return np.bincount(rows, minlength=part.rows), distinct & (FEATURES - 1), distinct // FEATURES
+    return n_words, distinct & (FEATURES - 1), distinct // FEATURES
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -49,19 +52,36 @@ def _posteriors(weights: np.ndarray, codes: np.ndarray, rows: np.ndarray, n: int
 
 
 def fit_domains(examples: DataFrame, domains: list[str]) -> np.ndarray:
-    """Softmax regression on the words that a text has; examples have ``id``, ``domain`` and ``text``."""
+    """Softmax regression on the words that a text has; examples have ``id``, ``domain`` and ``text``.
+
+    A word counts by how much its log odds differ between a domain and the
+    others. Otherwise the many words that tell nothing, taken together, fit the
+    examples as well as the few that do, and new texts are judged by chance.
+    """
     examples = examples.where(F.col("domain").isin(domains))
-    share = TRAINING_ROWS / max(TRAINING_ROWS, examples.count())
-    rows = examples.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("domain", "text").toArrow()
+    held = dict(examples.groupBy("domain").count().collect())
+    room, picked = TRAINING_ROWS, F.lit(False)
+    for i, domain in enumerate(sorted(held, key=held.get)):
+        taken = min(held[domain], room // (len(held) - i))
+        room -= taken
+        picked |= (F.col("domain") == domain) & (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (taken << 30) // held[domain])
+    rows = examples.where(picked).select("domain", "text").toArrow()
     labels = np.array([domains.index(x) for x in rows["domain"].to_pylist()], np.int64)
     parts = [(labels[p.first : p.last], *_features(p)[1:]) for p in slices(rows["text"], 1 << 18)]
-    times = sum((np.bincount(codes, minlength=FEATURES) for _, codes, _ in parts), np.zeros(FEATURES, int))
-    common = np.flatnonzero(times >= LEAST_ROWS)
+    times = np.zeros((len(domains), FEATURES), np.int64)
+    for own, codes, at in parts:
+        for k in range(len(domains)):
+            times[k] += np.bincount(codes[own[at] == k], minlength=FEATURES)
+    common = np.flatnonzero(times.sum(axis=0) >= LEAST_ROWS)
     place = np.full(FEATURES, -1)
     place[common] = np.arange(len(common))
     parts = [(own, place[codes[place[codes] >= 0]], at[place[codes] >= 0]) for own, codes, at in parts]
 
     counts = np.bincount(labels, minlength=len(domains))
+    odds = lambda n, of: np.log((n + 1) / (of + 2))
+    times = times[:, common]
+    telling = odds(times, counts[:, None]) - odds(times.sum(axis=0) - times, counts.sum() - counts[:, None])
+    scale = np.append(telling**2, np.ones((len(domains), 1)), axis=1)
     weights = np.zeros((len(domains), len(common) + 1))
     if len(labels):
         weights[:, -1] = np.where(counts > 0, np.log(np.maximum(counts, 1) / len(labels)), -1e3)
@@ -71,9 +91,11 @@ def fit_domains(examples: DataFrame, domains: list[str]) -> np.ndarray:
             off = _posteriors(weights, codes, at, len(own))
             off[np.arange(len(own)), own] -= 1
             for k in range(len(domains)):
-                step = np.append(np.bincount(codes, off[at, k], len(common)), off[:, k].sum())
+                step = np.append(np.bincount(codes, off[at, k], len(common)), off[:, k].sum()) * scale[k]
                 seen[k] += step**2
-                weights[k] -= 0.1 * step / np.sqrt(seen[k])
+                weights[k] -= 0.1 * scale[k] * step / np.sqrt(seen[k])
+    # The constants are those of the examples as a whole, not of the picked ones.
+    weights[:, -1] += [np.log(held[d] / sum(held.values()) * len(labels) / n) if n else 0 for d, n in zip(domains, counts, strict=True)]
     out = np.zeros((len(domains), FEATURES + 1), np.float32)
     out[:, common], out[:, -1] = weights[:, :-1], weights[:, -1]
     return out
