@@ -1,8 +1,11 @@
-"""Texts of common short licences, and one-line notices that name a licence.
+"""Texts of common licences, and the notices with which files name them.
 
-Names are SPDX identifiers. Copyright lines are left out, as they differ.
+Names are SPDX identifiers. Copyright lines are left out of the short texts, as
+they differ. The long texts are files, as their publishers give them out.
 """
 
+from importlib.resources import files
+
 PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
 ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
@@ -38,6 +41,10 @@ Permission is granted to anyone to use this software for any purpose, including
 3. This notice may not be removed or altered from any source distribution.""",
 }
 
+LICENCES |= {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in files("postlake.llm").joinpath("long_licences").iterdir() if x.name.endswith(".txt")}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+"""Many copies of a long licence stop here, without the advice on how to use it."""
+
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
@@ -51,4 +58,20 @@ NOTICES = {
     "This work is licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    'Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+}
+NOTICES |= {f"SPDX-License-Identifier: {x}": x for x in LICENCES}
+NOTICES |= {f"SPDX-License-Identifier: {x.replace('-only', '-or-later')}": x.replace("-only", "-or-later") for x in LICENCES if x.endswith("-only")}
+
+PASSAGES = {
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.': "Apache-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1": "MPL-1.1",
+    "has waived all copyright and related or neighboring rights to": "CC0-1.0",
 }
+"""Standard headers, which are wrapped in many ways."""
+for _kind, _name, _versions in (("General", "GPL", ("2", "3")), ("Lesser General", "LGPL", ("2.1", "3")), ("Affero General", "AGPL", ("3",))):
+    for _version in _versions:
+        _start, _id = f"under the terms of the GNU {_kind} Public License as published by the Free Software Foundation", f"{_name}-{_version if '.' in _version else _version + '.0'}"
+        PASSAGES[f"{_start}, either version {_version} of the License, or (at your option) any later version."] = f"{_id}-or-later"
+        PASSAGES[f"{_start}, version {_version} of the License."] = f"{_id}-only"
