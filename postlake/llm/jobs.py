@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import bpe, domain_mix, html_text, jaccard_join, katz, language_id, licences, quality, token_files, vector_links
+from postlake.llm import (bpe, centroids, domain_mix, exact_copies, html_text, jaccard_join, katz, language_id, licences, quality,
+                          token_files, vector_links)
 from postlake.session import run_folder
 
 DOMAIN_SHARES = {"good": 0.94, "poor": 0.05, "toxic": 0.01}
@@ -81,3 +82,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document, learnt from six sevenths of them."""
     return katz.score_texts(read(spark, tables_dir, "documents").withColumn("held_out", _fold(7)))
+
+
+def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equal documents, the one that stays, and a digest of every text."""
+    docs = read(spark, tables_dir, "documents").withColumn("text_sha256", F.sha2(exact_copies.fold_case(F.col("text")), 256))
+    return exact_copies.find_exact_copies(docs, columns=("text_sha256",))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of vectors, with a digest of each one's centroid."""
+    found = centroids.cluster_vectors(read(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
