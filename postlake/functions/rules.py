@@ -10,10 +10,18 @@ from them, which keeps every expression small.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from postlake.functions import atoms as A
 from postlake.functions import variant as V
 from postlake.schema import COUNTERS
 
+ExtraRules = dict[str, Callable[[Column], Column]]
+"""A caller's own rules by name; each takes a record or row as a struct and gives a condition."""
+
 METRIC_MIN = 0
 METRIC_MAX = 10_000_000
 ID_MIN_DIGITS = 10
@@ -157,3 +165,24 @@ def batch_id_rule(col: str) -> str:
 
 def batch_datetime_rule(col: str) -> str:
     return _true(f"({col} RLIKE {V.sql_string(BATCH_DATETIME_SHAPE)} AND {real_datetime(col)})")
+
+
+# ------------------------------------------------------------- caller's rules
+
+def passes(row: Column, extra_rules: ExtraRules | None) -> Column:
+    """Whether every condition is true for ``row``; null counts as a failure."""
+    ok = F.lit(True)
+    for rule in (extra_rules or {}).values():
+        ok = ok & F.coalesce(rule(row), F.lit(False))
+    return ok
+
+
+def with_extra_rules(checked: Column, extra_rules: ExtraRules) -> Column:
+    """A checked record whose ``valid`` and ``errors`` take in the caller's rules on its ``post``."""
+    post = checked["post"]
+    errors = [F.when(~F.coalesce(rule(post), F.lit(False)), F.struct(
+        F.lit(len(ERRORS) + i).alias("ord"), F.lit(name).alias("field"), F.lit(None).cast("string").alias("sub_field"),
+        F.lit(f"{name} is not met").alias("error_message"), F.lit("N/A").alias("raw_value")))
+        for i, (name, rule) in enumerate(extra_rules.items())]
+    return checked.withField("valid", checked["valid"] & passes(post, extra_rules)).withField(
+        "errors", F.concat(checked["errors"], F.array_compact(F.array(*errors)))).dropFields("post")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.operators import audit as AU
 from postlake.operators import flatten as FL
 from postlake.operators import maintenance as MT
 from postlake.operators import merge as MG
@@ -19,9 +20,13 @@ from postlake.operators import quality as QY
 from postlake.operators import replay as RP
 from postlake.operators import summary as SM
 from postlake.operators import validate as VAL
+from postlake.plans import backfill as BF
 from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
+from postlake.plans import forecast as FC
 from postlake.plans import pipelines as PL
+from postlake.plans import staged as SG
+from postlake.plans import trends as TR
 from postlake.plans import views as W
 from postlake.schema import EXPORT, FLAT_COLUMNS, RAW_FIELDS, VALID_RECORD
 from postlake.session import run_folder
@@ -119,6 +124,27 @@ def user_like_retweet_total(spark, tables_dir):
     return Q.user_like_retweet_total(_posts(spark, tables_dir))
 
 
+def hashtag_pairs(spark, tables_dir):
+    """The 50 pairs of single tags that most posts hold together."""
+    return TR.hashtag_pairs(_posts(spark, tables_dir))
+
+
+def trending_hashtags(spark, tables_dir):
+    """Per week, the ten single tags that rose most over the week before."""
+    return TR.trending_hashtags(_posts(spark, tables_dir))
+
+
+def engagement_growth(spark, tables_dir):
+    """How the engagement of posts stored more than once changed."""
+    return TR.engagement_growth(_posts(spark, tables_dir))
+
+
+def engagement_forecast(spark, tables_dir, split=FC.SPLIT):
+    """Train on posts before ``split``, store the model and forecast later posts with it."""
+    posts = MG.merge_latest_posts(None, _posts(spark, tables_dir))
+    return FC.engagement_forecast(posts, run_folder(spark, "forecast") + "/model", split)
+
+
 # ------------------------------------------------------------------ dashboard
 
 def chart_daily_count(spark, tables_dir):
@@ -337,6 +363,13 @@ def nonempty_gate(spark, tables_dir):
     return QY.nonempty_gate(_handoffs(spark, tables_dir), _landed(spark, tables_dir))
 
 
+def audit_processed_zone(spark, tables_dir, extra_rules=None):
+    """Failures per day and rule over the stored posts; failing rows are set aside."""
+    posts = _posts(spark, tables_dir)
+    AU.set_failing_aside(posts, run_folder(spark, "audit") + "/failing", extra_rules)
+    return AU.audit_posts(posts, extra_rules)
+
+
 # --------------------------------------------------------------- projections
 
 def scan_raw_json(spark, tables_dir):
@@ -497,6 +530,17 @@ def etl_process(spark, tables_dir):
                           run_folder(spark, "etl-process"))
 
 
+def etl_staged(spark, tables_dir):
+    """Land raw files and hand them on, then process what was handed on; the processed table."""
+    return SG.run_staged_load(_landed(spark, tables_dir), run_folder(spark, "etl-staged"))
+
+
+def etl_backfill(spark, tables_dir):
+    """Load the landed files that never reached the processed zone; one status per file."""
+    return BF.backfill(_landed(spark, tables_dir), _handoffs(spark, tables_dir), T.load(spark, tables_dir, "process_runs"),
+                       run_folder(spark, "etl-backfill"))
+
+
 # ------------------------------------------------------------------ streaming
 
 def etl_incremental(spark, tables_dir, files_per_trigger=None):

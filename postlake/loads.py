@@ -47,12 +47,14 @@ def current_rows(rows: DataFrame, path: str, key: str = "batch_id") -> DataFrame
     return rows.join(newest, same, "left_semi").drop(LOAD_ID)
 
 
-def add_load(rows: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
+def add_load(rows: DataFrame, path: str, key: str, partition_by: list[str] | None = None,
+             noted: DataFrame | None = None) -> None:
     """Write ``rows`` as one load of Parquet files under ``path``.
 
-    ``rows`` is read twice, the second time only for its keys: pass stored or persisted rows.
+    ``rows`` is read twice, the second time only for its keys: pass stored or
+    persisted rows, or the keys themselves as ``noted``.
     """
     load_id = new_load_id()
     (rows.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append")
      .partitionBy(*(partition_by or [])).parquet(path))
-    note_load(rows, path, load_id, key)
+    note_load(rows if noted is None else noted, path, load_id, key)

@@ -47,23 +47,39 @@ def _with_part(rows: DataFrame) -> DataFrame:
 
 def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:
     """The current table that :func:`upsert_latest_posts` keeps at ``path``; empty if there is none."""
+    return _read_parts(spark, path).select(*STORED_COLUMNS)
+
+
+def _read_parts(spark: SparkSession, path: str, parts: list[int] | None = None) -> DataFrame:
+    """The current table with its ``part``, or only the folders of some parts."""
+    part = T.StructField(PART, T.IntegerType())
     if not path_exists(spark, path):
-        return spark.createDataFrame([], STORED)
-    stored = T.StructType([*STORED.fields, T.StructField(LOAD_ID, T.StringType()),
-                           T.StructField(PART, T.IntegerType())])
-    return current_rows(spark.read.schema(stored).parquet(path), path, PART).select(*STORED_COLUMNS)
+        return spark.createDataFrame([], T.StructType([*STORED.fields, part]))
+    rows = spark.read.schema(T.StructType([*STORED.fields, T.StructField(LOAD_ID, T.StringType()), part])).parquet(path)
+    if parts is not None:
+        rows = rows.where(F.col(PART).isin(parts))
+    return current_rows(rows, path, PART)
+
+
+def _digests(rows: DataFrame) -> dict[int, tuple[int, int]]:
+    """Per part, its number of rows and a hash of them all; a row occurs once."""
+    found = rows.groupBy(PART).agg(F.count("*"), F.bit_xor(F.xxhash64(*STORED_COLUMNS))).collect()
+    return {part: (n, digest) for part, n, digest in found}
 
 
 def upsert_latest_posts(updates: DataFrame, path: str) -> None:
     """Merge ``updates`` into the current table at ``path``.
 
-    Only the parts that hold a changed post are written; the same updates
-    again write nothing.
+    Only the parts that the updates fall in are read and merged, and only
+    those that hold a changed post are written; the same updates again write
+    nothing.
     """
-    current = read_latest_posts(updates.sparkSession, path)
+    updates = _with_part(updates)
+    touched = [r[0] for r in updates.select(PART).distinct().collect()]
+    current = _read_parts(updates.sparkSession, path, touched)
     merged = materialize(_with_part(merge_latest_posts(current, updates)), "merged-posts")
-    changed = merged.select(*STORED_COLUMNS).exceptAll(current)
-    parts = [r[0] for r in _with_part(changed).select(PART).distinct().collect()]
+    before = _digests(current)
+    parts = [part for part, digest in _digests(merged).items() if digest != before.get(part)]
     if parts:
         add_load(merged.where(F.col(PART).isin(parts)).hint("rebalance", PART), path, PART, [PART])
 

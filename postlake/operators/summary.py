@@ -56,31 +56,26 @@ def batch_summary(posts: DataFrame) -> DataFrame:
     """One row per batch: date, counts, engagement, two-place averages, maxima,
     language map and top ten tags as ``(tag, count)``.
 
-    The batch totals and the per-language counts come from one GROUPING SETS
-    aggregation ((batch), (batch, language)); a second, small aggregation over
-    its rows folds the languages into a map. The top tags are joined on.
+    All rows are added up once, by batch, batch time and language, in a hash
+    table; what is left, a few rows per batch, is then folded by language and
+    by batch. The top tags are joined on.
     """
     c = {name: F.coalesce(F.col(name), F.lit(0)) for name in COUNTERS}
     rows = posts.select("batch_id", F.coalesce("lang", F.lit("unknown")).alias("lang_u"),
                         "batch_datetime", *[c[n].alias(n) for n in COUNTERS])
-    grouped = (rows.groupingSets([("batch_id",), ("batch_id", "lang_u")], "batch_id", "lang_u")
-               .agg(F.grouping_id("batch_id", "lang_u").alias("gid"),
-                    F.count("*").alias("n"),
-                    *[F.sum(n).alias(f"_s_{n}") for n in COUNTERS],
-                    F.max("like_count").alias("_max_likes"),
-                    F.max("retweet_count").alias("_max_retweets"),
-                    F.min("batch_datetime").alias("_bdt")))
-    whole = F.col("gid") == 1
-
-    def of_batch(col: str) -> F.Column:
-        return F.max(F.when(whole, F.col(col)))
-
-    folded = grouped.groupBy("batch_id").agg(
-        of_batch("_bdt").alias("_bdt"), of_batch("n").alias("total_tweets"),
-        *[of_batch(f"_s_{n}").alias(f"_s_{n}") for n in COUNTERS],
-        of_batch("_max_likes").alias("max_likes"), of_batch("_max_retweets").alias("max_retweets"),
-        F.map_from_entries(F.collect_list(F.when(~whole, F.struct("lang_u", "n"))))
-        .alias("language_distribution"))
+    sums = [f"_s_{n}" for n in COUNTERS]
+    grouped = (rows.groupBy("batch_id", "batch_datetime", "lang_u")
+               .agg(F.count("*").alias("n"), *[F.sum(n).alias(s) for n, s in zip(COUNTERS, sums)],
+                    F.max("like_count").alias("max_likes"), F.max("retweet_count").alias("max_retweets")))
+
+    def folded(of: DataFrame, keys: list[str], *more: F.Column) -> DataFrame:
+        return of.groupBy(*keys).agg(F.min("batch_datetime").alias("batch_datetime"), F.sum("n").alias("n"),
+                                     *[F.sum(s).alias(s) for s in sums],
+                                     *[F.max(m).alias(m) for m in ("max_likes", "max_retweets")], *more)
+
+    languages = F.map_from_entries(F.collect_list(F.struct("lang_u", "n"))).alias("language_distribution")
+    folded = (folded(folded(grouped, ["batch_id", "lang_u"]), ["batch_id"], languages)
+              .withColumnsRenamed({"n": "total_tweets", "batch_datetime": "_bdt"}))
     n = F.col("total_tweets")
     base = folded.select(
         "batch_id", F.substring("_bdt", 1, 10).alias("batch_date"), "total_tweets",

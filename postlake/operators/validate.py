@@ -19,10 +19,15 @@ from postlake.sources import landed as L
 FLAT_CHECKS = ("flat_schema", "batch_id", "batch_datetime")
 
 
-def checked_records(landed: DataFrame, keep_files: bool = False) -> DataFrame:
+def checked_records(landed: DataFrame, keep_files: bool = False,
+                    extra_rules: R.ExtraRules | None = None) -> DataFrame:
     """Records with their JSON atoms, rule results ``ok_*``, ``errors`` (array
-    of failures in report order) and ``valid``."""
-    return L.explode_records(L.parse_bodies(landed), keep_files=keep_files, rules=True)
+    of failures in report order) and ``valid``.
+
+    ``extra_rules`` are the caller's own conditions by name, each a function of
+    the normalised record: ``{"few tags": lambda post: F.size(post["hashtags"]) <= 5}``.
+    """
+    return L.explode_records(L.parse_bodies(landed), keep_files=keep_files, rules=True, extra_rules=extra_rules)
 
 
 def records_of_checks(checks: DataFrame) -> DataFrame:
@@ -45,9 +50,9 @@ def normalized(checked: DataFrame) -> DataFrame:
                           *L.typed_record(absent_defaults=True))
 
 
-def validate_raw(landed: DataFrame) -> DataFrame:
+def validate_raw(landed: DataFrame, extra_rules: R.ExtraRules | None = None) -> DataFrame:
     """Valid records of every landed file, normalised; repeated records all stay."""
-    return (normalized(checked_records(landed)).filter("valid")
+    return (normalized(checked_records(landed, extra_rules=extra_rules)).filter("valid")
             .drop("valid", "bucket", "landed_at"))
 
 
@@ -67,8 +72,8 @@ def error_rows(checked: DataFrame) -> DataFrame:
                     "e.error_message", "e.raw_value"))
 
 
-def validation_errors(landed: DataFrame) -> DataFrame:
-    return error_rows(checked_records(landed)).drop("ord")
+def validation_errors(landed: DataFrame, extra_rules: R.ExtraRules | None = None) -> DataFrame:
+    return error_rows(checked_records(landed, extra_rules=extra_rules)).drop("ord")
 
 
 def duplicate_rows(valid: DataFrame) -> DataFrame:
@@ -108,37 +113,45 @@ def _flat_structs(records: str = "records") -> F.Column:
     return F.expr(f"transform({staged}, x -> named_struct({body}))")
 
 
-def handoff_checks(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
+def handoff_checks(handoffs: DataFrame, landed: DataFrame, keep: tuple[str, ...] = (),
+                   extra_rules: R.ExtraRules | None = None) -> DataFrame:
     """One row per distinct hand-off message with the flat rows of its file
     (``rows``: array of flat values and ``ok_flat_schema``), the batch-stamp
     rule results and the counts of the non-empty gate, computed in the row.
 
-    A hand-off whose file is missing or unreadable has no rows.
+    A hand-off whose file is missing or unreadable has no rows. Messages meet
+    the bodies as text, which are parsed after that: only files that a message
+    names are parsed. ``keep`` names further columns of the messages to carry
+    along; ``extra_rules`` are conditions on the flat row, which a row must
+    meet to pass as ``ok_flat_schema``.
     """
-    msgs = handoffs.distinct().select("batch_id", "batch_datetime", "raw_key")
-    files = L.parse_bodies(landed).select("raw_key", "readable", "n_records", "records")
-    joined = msgs.join(files, "raw_key", "left").withColumn("flat", _flat_structs("records"))
+    msgs = handoffs.distinct().select("batch_id", "batch_datetime", "raw_key", *keep)
+    files = L.spread(landed).select("raw_key", "body")
+    joined = L.with_records(msgs.join(files, "raw_key", "left")).withColumn("flat", _flat_structs("records"))
+    if extra_rules:
+        joined = joined.withColumn("flat", F.transform("flat", lambda x: x.withField(
+            "ok_flat_schema", x["ok_flat_schema"] & R.passes(x, extra_rules))))
     batch_ok = f"({R.batch_id_rule('batch_id')} AND {R.batch_datetime_rule('batch_datetime')})"
     bound = F.expr(f"""transform(array(flat), fa -> named_struct(
         'rows', fa, 'total_rows', CAST(coalesce(size(fa), 0) AS BIGINT),
         'valid_rows', CAST(CASE WHEN {batch_ok} THEN coalesce(size(filter(fa, x -> x.ok_flat_schema)), 0)
                                 ELSE 0 END AS BIGINT)))""")
     out = joined.select(
-        "batch_id", "batch_datetime", "raw_key",
+        "batch_id", "batch_datetime", "raw_key", *keep,
         F.coalesce("readable", F.lit(False)).alias("readable"),
         F.expr(R.batch_id_rule("batch_id")).alias("ok_batch_id"),
         F.expr(R.batch_datetime_rule("batch_datetime")).alias("ok_batch_datetime"),
         F.explode(bound).alias("c"))
-    return out.select("batch_id", "batch_datetime", "raw_key", "readable", "ok_batch_id",
+    return out.select("batch_id", "batch_datetime", "raw_key", *keep, "readable", "ok_batch_id",
                       "ok_batch_datetime", "c.*")
 
 
-def flat_rows_of(checks: DataFrame) -> DataFrame:
+def flat_rows_of(checks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of :func:`handoff_checks`: the 13 flat columns, the
-    three flat rule results and ``valid``."""
-    exploded = checks.select("batch_id", "batch_datetime", "raw_key", "ok_batch_id",
+    three flat rule results, ``valid`` and the columns that ``keep`` names."""
+    exploded = checks.select("batch_id", "batch_datetime", "raw_key", *keep, "ok_batch_id",
                              "ok_batch_datetime", F.posexplode("rows").alias("pos", "f"))
-    out = exploded.select("raw_key", "pos",
+    out = exploded.select("raw_key", "pos", *keep,
                           *[F.col(f"f.{c}").alias(c) for c in FLAT_COLUMNS[:11]],
                           "batch_id", "batch_datetime",
                           F.coalesce(F.col("f.ok_flat_schema"), F.lit(False)).alias("ok_flat_schema"),
@@ -147,10 +160,10 @@ def flat_rows_of(checks: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
-def flat_checked(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
+def flat_checked(handoffs: DataFrame, landed: DataFrame, extra_rules: R.ExtraRules | None = None) -> DataFrame:
     """Flat rows of every record of the file named by each distinct hand-off,
     stamped with the hand-off's batch, with the three flat rule results and ``valid``."""
-    return flat_rows_of(handoff_checks(handoffs, landed))
+    return flat_rows_of(handoff_checks(handoffs, landed, extra_rules=extra_rules))
 
 
 def flat_check(handoffs: DataFrame, landed: DataFrame, rule: str) -> DataFrame:
@@ -161,8 +174,8 @@ def flat_check(handoffs: DataFrame, landed: DataFrame, rule: str) -> DataFrame:
             .select("batch_id", "raw_key", "pos", F.col(f"ok_{rule}").alias("ok")))
 
 
-def validate_flat(handoffs: DataFrame, landed: DataFrame) -> DataFrame:
-    return flat_checked(handoffs, landed).filter("valid").select("raw_key", "pos", *FLAT_COLUMNS)
+def validate_flat(handoffs: DataFrame, landed: DataFrame, extra_rules: R.ExtraRules | None = None) -> DataFrame:
+    return flat_checked(handoffs, landed, extra_rules).filter("valid").select("raw_key", "pos", *FLAT_COLUMNS)
 
 
 def zero_engagement_warnings(valid_flat: DataFrame) -> DataFrame:

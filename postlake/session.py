@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach. When
     it is unset and Spark runs in local mode (tests, a laptop), a fresh local
-    folder is created and registered; on any other master this is an error.
+    folder is created and set as Spark's checkpoint folder; on any other master this is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -52,10 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="postlake-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -55,22 +55,30 @@ def spread(landed: DataFrame) -> DataFrame:
     return landed.repartition(cores, "raw_key")
 
 
-def parse_bodies(landed: DataFrame) -> DataFrame:
-    """One row per landed file: file columns, ``readable``, ``n_records`` and ``records``.
+def with_records(files: DataFrame) -> DataFrame:
+    """``files`` with ``readable``, ``n_records`` and ``records`` in place of ``body``.
 
     A record that names a field twice has its last value.
     """
-    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return (spread(landed)
-            .select(*FILE_COLUMNS, _records_of(F.col("body")).alias("records"))
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    others = [c for c in files.columns if c != "body"]
+    return (files.select(*others, _records_of(F.col("body")).alias("records"))
             .withColumn("readable", F.col("records").isNotNull())
             .withColumn("n_records", F.coalesce(F.size("records"), F.lit(0)).cast("long")))
 
 
-def record_structs(records: str = "records", rules: bool = False) -> Column:
+def parse_bodies(landed: DataFrame) -> DataFrame:
+    """One row per landed file: file columns, ``readable``, ``n_records`` and ``records``."""
+    return with_records(spread(landed).select(*FILE_COLUMNS, "body"))
+
+
+def record_structs(records: str = "records", rules: bool = False,
+                   extra_rules: R.ExtraRules | None = None) -> Column:
     """Per record of the ``array<variant>`` column ``records``: a struct of
     ``rec`` and its JSON atoms and, with ``rules``, the raw rule results
-    ``ok_*``, ``errors`` and ``valid``.
+    ``ok_*``, ``errors`` and ``valid``. The conditions of ``extra_rules`` see
+    the normalised record; where one is not true, the record is invalid and has
+    an error that bears the rule's name.
 
     Each stage is a separate ``transform`` so every value is computed once and
     later stages read it as a struct field.
@@ -87,10 +95,16 @@ def record_structs(records: str = "records", rules: bool = False) -> Column:
         staged = (f"transform({staged}, x -> named_struct({keep}, "
                   f"'ok_lengths', {R.lengths_rule('x.')}, 'errors', {R.raw_errors('x.')}, "
                   f"'valid', {R.raw_valid('x.')}))")
+        if extra_rules:
+            names += ["ok_lengths", "errors", "valid"]
+            keep = ", ".join(f"'{n}', x.{n}" for n in names)
+            staged = f"transform({staged}, x -> named_struct({keep}, 'post', {typed_struct('x.')}))"
+            return F.transform(F.expr(staged), lambda x: R.with_extra_rules(x, extra_rules))
     return F.expr(staged)
 
 
-def explode_records(parsed: DataFrame, keep_files: bool = False, rules: bool = False) -> DataFrame:
+def explode_records(parsed: DataFrame, keep_files: bool = False, rules: bool = False,
+                    extra_rules: R.ExtraRules | None = None) -> DataFrame:
     """One row per record: file columns, ``readable``, ``n_records``, ``pos``,
     the record ``rec`` and its JSON atoms (see :mod:`postlake.functions.atoms`),
     and with ``rules`` the raw rule results, ``errors`` and ``valid``.
@@ -102,7 +116,8 @@ def explode_records(parsed: DataFrame, keep_files: bool = False, rules: bool = F
     row with NULL ``pos``; unless ``keep_files`` such rows are dropped.
     """
     out = parsed.select(*FILE_COLUMNS, "readable", "n_records",
-                        F.posexplode_outer(record_structs("records", rules)).alias("pos", "a"))
+                        F.posexplode_outer(record_structs("records", rules, extra_rules))
+                        .alias("pos", "a"))
     if not keep_files:
         out = out.filter(F.col("pos").isNotNull())
     out = out.select(*FILE_COLUMNS, "readable", "n_records", "pos", "a.*")
@@ -111,27 +126,36 @@ def explode_records(parsed: DataFrame, keep_files: bool = False, rules: bool = F
     return out
 
 
-def _metrics_struct() -> str:
-    values = ", ".join(f"'{c}', {A.counter_value(c)[1]}" for c in COUNTERS)
-    return f"CASE WHEN {V.is_object(A.kind('public_metrics'))} THEN named_struct({values}) END"
+def _metrics_struct(p: str) -> str:
+    values = ", ".join(f"'{c}', {A.counter_value(c, p)[1]}" for c in COUNTERS)
+    return f"CASE WHEN {V.is_object(A.kind('public_metrics', p))} THEN named_struct({values}) END"
 
 
-def typed_record(absent_defaults: bool) -> list[Column]:
-    """The eight fields typed as in the raw schema, from top-level atom columns.
+def _typed_fields(absent_defaults: bool, p: str = "") -> dict[str, str]:
+    """SQL of the eight fields typed as in the raw schema, from a record's atoms.
 
     Strings are NULL unless JSON strings, counters NULL unless whole numbers,
     ``public_metrics`` NULL unless an object, ``hashtags`` NULL unless a list
     of strings. With ``absent_defaults`` an absent ``lang`` reads as ``en``
     (and a present one is lower-cased) and an absent ``hashtags`` as ``[]``.
     """
-    fields = {n: A.string_field(n) for n in ["id", "text", "created_at", "author_id", "username"]}
-    lang = A.string_field("lang")
-    tags = A.tag_list()[1]
+    fields = {n: A.string_field(n, p) for n in ["id", "text", "created_at", "author_id", "username"]}
+    lang = A.string_field("lang", p)
+    tags = A.tag_list(p)[1]
     if absent_defaults:
-        lang = f"CASE WHEN {A.absent('lang')} THEN 'en' ELSE lower({lang}) END"
-        tags = f"CASE WHEN {A.absent('hashtags')} THEN CAST(array() AS ARRAY<STRING>) ELSE {tags} END"
-    fields.update({"lang": lang, "public_metrics": _metrics_struct(), "hashtags": tags})
-    return [F.expr(sql).alias(name) for name, sql in fields.items()]
+        lang = f"CASE WHEN {A.absent('lang', p)} THEN 'en' ELSE lower({lang}) END"
+        tags = f"CASE WHEN {A.absent('hashtags', p)} THEN CAST(array() AS ARRAY<STRING>) ELSE {tags} END"
+    return {**fields, "lang": lang, "public_metrics": _metrics_struct(p), "hashtags": tags}
+
+
+def typed_record(absent_defaults: bool) -> list[Column]:
+    """The eight typed fields as columns, from top-level atom columns."""
+    return [F.expr(sql).alias(name) for name, sql in _typed_fields(absent_defaults).items()]
+
+
+def typed_struct(p: str) -> str:
+    """A normalised record as one struct, from atoms that are fields of a struct."""
+    return "named_struct(" + ", ".join(f"'{n}', {sql}" for n, sql in _typed_fields(True, p).items()) + ")"
 
 
 def scan_raw_json(landed: DataFrame) -> DataFrame:

@@ -112,8 +112,7 @@ def start_incremental_load(stream: DataFrame, out_root: str, checkpoint: str,
         checks.unpersist()
         if flat.isEmpty():
             return
-        SK.write_dated(flat, out_root)
-        SK.write_json_backup(flat, out_root)
+        SK.write_dated_copies(flat, out_root)
         add_load(flat, f"{out_root}/loaded", "batch_id", [SK.BATCH_DATE])
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -20,7 +20,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="postlake-tests-")
     session = (SparkSession.builder.master("local[4]")
                .appName("postlake-tests")
                .config("spark.driver.memory", "8g")
@@ -30,8 +29,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
     prepare_session(session)
     yield session
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from postlake import jobs
+from postlake.operators import audit as AU
 from postlake.operators import flatten as FL
 from postlake.operators import maintenance as MT
 from postlake.operators import merge as MG
@@ -12,6 +13,7 @@ from postlake.operators import monitoring as MO
 from postlake.operators import summary as SM
 from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
+from postlake.plans import trends as TR
 from postlake.plans import views as W
 
 from .compare import same_rows
@@ -30,6 +32,10 @@ CASES = {
     "user_stats": Q.USER_STATS_SQL,
     "hashtag_frequency": Q.HASHTAG_FREQUENCY_SQL,
     "user_like_retweet_total": Q.USER_LIKE_RETWEET_TOTAL_SQL,
+    "hashtag_pairs": TR.HASHTAG_PAIRS_SQL,
+    "trending_hashtags": TR.TRENDING_HASHTAGS_SQL,
+    "engagement_growth": TR.ENGAGEMENT_GROWTH_SQL,
+    "audit_processed_zone": AU.AUDIT_COUNTS_SQL,
     "chart_daily_count": Q.TWEET_VOLUME_SQL,
     "chart_hourly_count": D.CHART_HOURLY_COUNT_SQL,
     "chart_language_engagement": D.CHART_LANGUAGE_ENGAGEMENT_SQL,
