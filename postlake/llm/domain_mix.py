@@ -51,9 +51,12 @@ def _posteriors(weights: np.ndarray, codes: np.ndarray, rows: np.ndarray, n: int
     return _softmax(np.stack([np.bincount(rows, w[codes], n) for w in weights[:, :-1]], axis=1) + weights[:, -1])
 
 
-def fit_domains(examples: DataFrame, domains: list[str]) -> np.ndarray:
+def fit_domains(examples: DataFrame, domains: list[str], texts: DataFrame | None = None) -> np.ndarray:
     """Softmax regression on the words that a text has; examples have ``id``, ``domain`` and ``text``.
 
+    With ``texts`` (``id``, ``text``), examples have no text: those that are
+    picked, a bounded number, are looked up there.
+
     A word counts by how much its log odds differ between a domain and the
     others. Otherwise the many words that tell nothing, taken together, fit the
     examples as well as the few that do, and new texts are judged by chance.
@@ -65,7 +68,10 @@ def fit_domains(examples: DataFrame, domains: list[str]) -> np.ndarray:
         taken = min(held[domain], room // (len(held) - i))
         room -= taken
         picked |= (F.col("domain") == domain) & (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (taken << 30) // held[domain])
-    rows = examples.where(picked).select("domain", "text").toArrow()
+    rows = examples.where(picked)
+    if texts is not None:
+        rows = texts.join(F.broadcast(rows), "id").dropDuplicates(["id"])
+    rows = rows.select("domain", "text").toArrow()
     labels = np.array([domains.index(x) for x in rows["domain"].to_pylist()], np.int64)
     parts = [(labels[p.first : p.last], *_features(p)[1:]) for p in slices(rows["text"], 1 << 18)]
     times = np.zeros((len(domains), FEATURES), np.int64)
@@ -151,11 +157,12 @@ def rate_column(steps: list[list[float]]):
 
 
 def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float], id_column: str = "doc_id",
-                text_column: str = "text", whole: str | None = None, thin: bool = False) -> DataFrame:
+                text_column: str = "text", whole: str | None = None, thin: bool = False,
+                texts: DataFrame | None = None) -> DataFrame:
     """Find how often to use each document so that domains meet their shares of all tokens.
 
-    ``examples`` has ``id``, ``domain`` and ``text``; rows of other domains or
-    without one are left out. ``shares`` are relative weights; the target total
+    ``examples`` has ``id``, ``domain`` and ``text``, or no text if it is found
+    by ``id`` in ``texts``; rows of other domains or without one are left out. ``shares`` are relative weights; the target total
     is the words of ``docs``, or with ``whole`` as many as let that domain keep
     all it has. With ``thin``, documents most likely of that domain are used
     once each and the others at most once: the other domains' shares are then
@@ -171,7 +178,7 @@ def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float],
     """
     spark, names = docs.sparkSession, list(shares)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    weights = spark.sparkContext.broadcast(fit_domains(examples, names))
+    weights = spark.sparkContext.broadcast(fit_domains(examples, names, texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,6 +199,6 @@ def mix_domains(docs: DataFrame, examples: DataFrame, shares: dict[str, float],
         targets = np.minimum(targets, [x or 0 for x in held])
         targets[names.index(whole)] = np.nan
     table = table.withColumns({"least": least, "most": most})
-    chance = (F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)) + 0.5) / (1 << 30)
+    chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return (table.withColumn("rate", rate_column(fit_rates(table, targets)))
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("least", "most").withColumnRenamed("id", id_column))

@@ -23,9 +23,13 @@ def _fold(modulus: int):
 
 
 def domain_examples(labels: DataFrame, docs: DataFrame) -> DataFrame:
-    """Labelled documents with their domain: toxic, else good or poor by quality."""
+    """IDs of labelled documents with their domain: toxic, else good or poor by quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    return labels.select(F.col("doc_id").alias("id"), domain.alias("domain")).join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    return labels.select(F.col("doc_id").alias("id"), domain.alias("domain")).join(docs.select(F.col("doc_id").alias("id")), "id", "left_semi")
+
+
+def example_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("id"), "text")
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that quality domains meet their shares of tokens."""
     docs = read(spark, tables_dir, "documents")
-    return domain_mix.mix_domains(docs, domain_examples(read(spark, tables_dir, "labels"), docs), DOMAIN_SHARES, whole="good")
+    return domain_mix.mix_domains(docs, domain_examples(read(spark, tables_dir, "labels"), docs), DOMAIN_SHARES, whole="good", texts=example_texts(docs))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
