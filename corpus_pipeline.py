@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
 one before it kept. Its result is written as Parquet and read again, so a lost
-executor never repeats an earlier stage. Rows are told apart by a hash of all
-their columns, so null and repeated IDs are safe; equal rows share their fate.
+executor never repeats an earlier stage. Rows are taken whole or told apart by a
+hash of all their columns, so null and repeated IDs are safe; equal rows share
+their fate.
 An empty table passes through.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from postlake.llm.bpe import encode_ids
 from postlake.llm.domain_mix import mix_domains
 from postlake.llm.jaccard_join import ngram_jaccard_join
-from postlake.llm.jobs import domain_examples, read
+from postlake.llm.jobs import domain_examples, example_texts, read
 from postlake.llm.language_id import UNKNOWN, identify_language
 from postlake.llm.quality import quality_rules
 from postlake.session import materialize
@@ -29,6 +30,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS, F.xxhash64(*COLUMNS).alias("row"))
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as one value beside its text, so that a decision comes back with the row and needs no join."""
+    return docs.select(F.struct(*COLUMNS).alias("own"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("row").distinct(), "row", "left_anti").select(*COLUMNS)
 
@@ -41,11 +47,9 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in none of the corpus's languages; name the language where it is missing."""
-    docs = _keyed(docs)
-    found = materialize(identify_language(docs, docs, "row"), "languages")
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    named = docs.where("lang IS NULL").join(found.select("row", "lang_pred").distinct(), "row").withColumn("lang", F.col("lang_pred")).drop("lang_pred")
-    return _without(docs.where("lang IS NOT NULL").unionByName(named), rejected)
+    found = identify_language(_whole(docs), docs, "own")
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.select("own.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +63,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out toxic documents to their share of tokens at most; those more likely clean are used once."""
-    docs = _keyed(docs)
     examples = domain_examples(read(spark, sf_dir, "labels"), docs)
     examples = examples.withColumn("domain", F.when(F.col("domain") == "toxic", "toxic").when(F.col("domain").isNotNull(), "clean"))
-    rates = mix_domains(docs, examples, TOKEN_SHARES, "row", whole="clean", thin=True)
-    return docs.join(rates.where("copies > 0"), "row", "left_semi").select(*COLUMNS)
+    rates = mix_domains(_whole(docs), examples, TOKEN_SHARES, "own", whole="clean", thin=True, texts=example_texts(docs))
+    return rates.where("copies > 0").select("own.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
