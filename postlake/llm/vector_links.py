@@ -34,12 +34,25 @@ def _build(group: pd.DataFrame) -> pd.DataFrame:
                           "vectors": vectors.tobytes(), "reps": group["rep"].to_numpy().tobytes(), "copies": group["copies"].to_numpy().tobytes()}])
 
 
+def near(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, another one at the given cosine in a random direction."""
+    off = np.random.default_rng(1).normal(size=vectors.shape)
+    off -= (off * vectors).sum(axis=1, keepdims=True) * vectors
+    off /= np.maximum(np.linalg.norm(off, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * off
+
+
 def close_pairs(graph: Graph, queries: np.ndarray, vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a shard's vector with a cosine of at least ``least`` in double precision.
 
-    Beams are widened until the audited queries find nearly all their pairs.
+    Beams are widened until the audited queries find nearly all their pairs. Some
+    queries are made for the audit, each near a vector of the shard, as those of
+    another shard may have no pair here.
     """
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
+    own = len(queries)
+    spots = np.linspace(0, len(vectors) - 1, min(AUDITED, len(vectors))).astype(int)
+    queries = np.concatenate((queries, near(vectors[spots], (1 + least) / 2)))
+    audited = np.append(np.linspace(0, own - 1, min(AUDITED, own)).astype(int), np.arange(own, len(queries)))
     expected = (queries[audited] @ vectors.T >= least).sum()
     beam = min(BEAM, len(vectors))
     while True:
@@ -48,7 +61,7 @@ def close_pairs(graph: Graph, queries: np.ndarray, vectors: np.ndarray, least: f
             [np.einsum("nd,nd->n", queries[a[i : i + 65536]], vectors[b[i : i + 65536]]) >= least for i in range(0, len(a), 65536)])
         a, b = a[sure], b[sure]
         if np.isin(a, audited).sum() >= LEAST_RECALL * expected or beam >= len(vectors):
-            return a, b
+            return a[a < own], b[a < own]
         beam = min(2 * beam, len(vectors))
 
 

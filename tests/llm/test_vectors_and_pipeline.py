@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from postlake.llm import jobs
+from postlake.llm import jobs, vector_links
 from postlake.llm.components import connected_components
 from postlake.llm.vector_links import link_vectors
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("shard", [vector_links.SHARD, 60])
+def test_vector_links_equal_brute_force(spark, monkeypatch, shard):
+    monkeypatch.setattr(vector_links, "SHARD", shard)  # the smaller one gives five shards per label
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
     vectors = [(centres[i % 30] + rng.normal(size=16) * 0.12).tolist() for i in range(600)]
@@ -33,10 +35,12 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 @pytest.mark.parametrize("name", ["bpe_round_trip", "token_file_round_trip", "near_copies", "domain_rates", "document_languages",
-                                  "document_licences", "document_quality", "document_scores"])
+                                  "document_licences", "document_quality", "document_scores", "text_copies", "page_text", "vector_copies", "vector_clusters"])
 def test_jobs_accept_an_empty_table(spark, scratch, name):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(scratch + "/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(scratch + "/labels.parquet")
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(scratch + "/pages.parquet")
+    spark.createDataFrame([], "vec_id long, embedding array<float>, label int").write.parquet(scratch + "/embeddings.parquet")
     assert getattr(jobs, name)(spark, scratch).count() == 0
 
 
