@@ -4,8 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
 one before it kept. Its result is written as Parquet and read again, so a lost
 executor never repeats an earlier stage. Rows are taken whole or told apart by a
 hash of all their columns, so null and repeated IDs are safe; equal rows share
-their fate.
-An empty table passes through.
+their fate. An empty table passes through.
 """
 
 from __future__ import annotations
@@ -22,17 +21,24 @@ from postlake.llm.quality import quality_rules
 from postlake.session import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+BATCH_ROWS = 1000
 LEAST_LANGUAGE_SCORE = 0.25
 TOKEN_SHARES = {"clean": 0.99, "toxic": 0.01}
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let a Python worker get few whole documents at a time, which bounds its memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(*COLUMNS, F.xxhash64(*COLUMNS).alias("row"))
+    return _in_small_batches(docs).select(*COLUMNS, F.xxhash64(*COLUMNS).alias("row"))
 
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Each row as one value beside its text, so that a decision comes back with the row and needs no join."""
-    return docs.select(F.struct(*COLUMNS).alias("own"), "text")
+    return _in_small_batches(docs).select(F.struct(*COLUMNS).alias("own"), "text")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
