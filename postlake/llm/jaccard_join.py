@@ -13,18 +13,20 @@ The n-grams, ordered by hash, are cut into fragments (vertical partitioning).
    pair. No row per pair is ever made, and no pair that may link is left out.
 
 Documents with equal sets are one set from step 3 on, however many they are.
-Different texts in one large cluster cost time with the square of their number.
+Different texts of similar size in one large cluster cost time with the square
+of their number; texts whose sizes rule out a link are never compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import (FOLDED_CODES, Slice, mix, pack, pack_sorted, slices, span_hashes,
@@ -204,6 +206,29 @@ def _compare(percent: int):
     return run
 
 
+def _meetings(near: DataFrame, percent: int) -> DataFrame:
+    """For each set of a cluster, its block and the pairs of blocks in which it is compared.
+
+    A large cluster is cut by size first. Linked sets differ in size by the factor
+    100 / ``percent`` at most, so they are in the same band or in neighbouring ones.
+    """
+    step = max(math.log(100 / percent), 1e-6) * (1 + 1e-9)
+    whole = near.groupBy("component").agg(F.count("*").alias("all"))
+    near = near.join(whole, "component").withColumn("band", F.when(F.col("all") > BLOCK_SETS, F.floor(F.log("n") / step)).otherwise(F.lit(0)))
+    beside = lambda by: F.coalesce(F.sum("blocks").over(Window.partitionBy("component").orderBy("band").rangeBetween(by, by)), F.lit(0))
+    sizes = (near.groupBy("component", "band").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+             .select("component", "band", "blocks", beside(-1).alias("smaller"), beside(1).alias("larger")))
+    name = lambda band, number: F.shiftleft(F.col("band") + band, 32) + number
+    numbers = lambda count: F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda i: i < F.col(count))
+    pairs = F.concat(
+        F.transform(numbers("blocks"), lambda i: F.struct(F.least("block", name(0, i)).alias("left"), F.greatest("block", name(0, i)).alias("right"))),
+        F.transform(numbers("smaller"), lambda i: F.struct(name(-1, i).alias("left"), F.col("block").alias("right"))),
+        F.transform(numbers("larger"), lambda i: F.struct(F.col("block").alias("left"), name(1, i).alias("right"))))
+    return (near.join(sizes, ["component", "band"])
+            .withColumn("block", name(0, F.pmod(F.xxhash64("rep"), F.col("blocks"))))
+            .select("component", "rep", "n", "block", F.explode(pairs).alias("pair")))
+
+
 def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        size: int = 3, percent: int = 90) -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -232,13 +257,8 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
     probes = sets.select("rep", F.explode("probes").alias("probe"))
     least = probes.groupBy("probe").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).where("least < most")
     near = connected_components(probes.join(least, "probe").select("rep", "least"))
-    near = near.withColumnRenamed("node", "rep")
-    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    blocks = (sets.drop("probes", "key").join(near, "rep").join(sizes, "component")
-              .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-              .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("component", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"),
-                      "block", "rep", "n", "copies", "grams"))
+    blocks = (sets.drop("probes", "key", "n").join(_meetings(near.withColumnRenamed("node", "rep").join(sets.select("rep", "n"), "rep"), percent), "rep")
+              .select("component", "pair.left", "pair.right", "block", "rep", "n", "copies", "grams"))
     links = materialize(blocks.groupBy("component", "left", "right")
                         .applyInPandas(_compare(percent), "rep long, other long, links long"), "set-links")
     joined = connected_components(links.select("rep", "other")).withColumnRenamed("node", "rep")
