@@ -20,8 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1 << 20
-"""Words a worker remembers; beyond that it starts afresh."""
+CACHED_WORDS = 1 << 18
+"""Words a worker remembers within a task; beyond that it starts afresh."""
 SIMPLE = regex.compile(r"[\x00-\x1b\x20-ɏ‐-‧€]*")
 """Texts whose lower case and white space Python and the tokenizer see alike, and that are in composed form."""
 
@@ -39,7 +39,6 @@ class Merges:
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
         raw = lambda text: text.translate(RAW)
-        self.names = {i: t for t, i in model["vocab"].items()}
         self.rank, self.halves, self.joint = {}, {}, {}
         for rank, (a, b) in enumerate(model["merges"]):
             token = model["vocab"][a + b]
@@ -78,7 +77,7 @@ class Merges:
         """Token IDs of sorted words, given as one character per byte."""
         inner, last, known, longest = self.inner, self.last, self.known, self.longest
         tokens, starts, before, depth = [0], [0], "", 0  # of the beginning of each length of the word before
-        if len(known) > 1 << 21:
+        if len(known) > 1 << 19:
             known.clear()
         for word in words:
             n = len(word)
@@ -194,7 +193,7 @@ _codecs: dict[tuple[str, bool], Codec] = {}
 
 
 def codec(content: str, library: bool = False) -> Codec:
-    """This process's codec for a tokenizer, kept between tasks."""
+    """This process's codec for a tokenizer, kept between tasks without the words of earlier ones."""
     key = sha256(content.encode()).hexdigest(), library
     if key not in _codecs:
         _codecs[key] = Codec(content, library)
@@ -214,6 +213,7 @@ def map_encoded(docs: DataFrame, id_column: str, text_column: str, tokenizer: st
                 part = batch.slice(low, 512)
                 rows = [make(coder, ids) for ids in coder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x) for x in zip(*rows, strict=True))], ["id", *columns])
+        coder.ids.clear()  # else the worker holds them while it runs other jobs
 
     made = ", ".join(f"{k} {v}" for k, v in columns.items())
     return (docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, {made}").withColumnRenamed("id", id_column))
