@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators import audit as AU
+from postlake.operators import erase as ER
 from postlake.operators import flatten as FL
 from postlake.operators import maintenance as MT
 from postlake.operators import merge as MG
 from postlake.operators import monitoring as MO
 from postlake.operators import quality as QY
 from postlake.operators import replay as RP
+from postlake.operators import schema_history as SH
 from postlake.operators import summary as SM
 from postlake.operators import validate as VAL
+from postlake.operators import versions as VS
 from postlake.plans import backfill as BF
 from postlake.plans import catalog as Q
 from postlake.plans import dashboard as D
@@ -27,6 +30,7 @@ from postlake.plans import forecast as FC
 from postlake.plans import pipelines as PL
 from postlake.plans import staged as SG
 from postlake.plans import trends as TR
+from postlake.plans import view_tables as VT
 from postlake.plans import views as W
 from postlake.schema import EXPORT, FLAT_COLUMNS, RAW_FIELDS, VALID_RECORD
 from postlake.session import run_folder
@@ -82,6 +86,11 @@ def register_views(spark, tables_dir):
     return W.register_views(spark, _posts(spark, tables_dir))
 
 
+def refresh_view_tables(spark, tables_dir):
+    """Keep the five views as stored tables, updated month by month; one row per refresh and view."""
+    return VT.refresh_by_month(_posts(spark, tables_dir), run_folder(spark, "view-tables"))
+
+
 # -------------------------------------------------------------- query catalogue
 
 def tweet_volume(spark, tables_dir):
@@ -377,6 +386,11 @@ def scan_raw_json(spark, tables_dir):
     return L.scan_raw_json(_landed(spark, tables_dir))
 
 
+def raw_schema_history(spark, tables_dir):
+    """Fields and JSON types that landed records hold, how often and since when."""
+    return SH.raw_schema_history(_landed(spark, tables_dir))
+
+
 def normalize_raw(spark, tables_dir):
     """Every parsed record with defaults filled and lang lower-cased."""
     return FL.normalize_raw(_landed(spark, tables_dir))
@@ -436,6 +450,19 @@ def merge_latest_posts(spark, tables_dir, table=None):
     return MG.read_latest_posts(spark, path)
 
 
+def versioned_posts(spark, tables_dir, as_of="2026-04"):
+    """Commit the posts month by month; the current table as it stood after month ``as_of``."""
+    path = run_folder(spark, "versioned-posts") + "/posts"
+    VS.commit_months(_posts(spark, tables_dir), path)
+    return VS.read_as_of(spark, path, as_of)
+
+
+def erase_author(spark, tables_dir, user_ids=("3141592653",), usernames=("lumenwire_desk",)):
+    """Erase authors from the raw and the processed zone; where they were found."""
+    return ER.erase_authors(_posts(spark, tables_dir), _landed(spark, tables_dir), run_folder(spark, "erase"),
+                            list(user_ids), list(usernames))
+
+
 # ----------------------------------------------------------- sampling, replay
 
 REPLAY_BASE_TIME = "2026-07-01 00:00:00"

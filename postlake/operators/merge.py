@@ -10,10 +10,8 @@ from postlake.loads import LOAD_ID, add_load, current_rows
 from postlake.schema import COUNTERS, STORED, STORED_COLUMNS
 from postlake.session import materialize, path_exists
 
-OTHER_COLUMNS = [c for c in STORED_COLUMNS if c not in COUNTERS + ["tweet_id"]]
 
-
-def merge_latest_posts(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+def merge_latest_posts(current: DataFrame | None, updates: DataFrame, columns: list[str] = STORED_COLUMNS) -> DataFrame:
     """Upsert ``updates`` into ``current``: one row per ``tweet_id``.
 
     The winning rows of a post are those with the greatest
@@ -21,19 +19,21 @@ def merge_latest_posts(current: DataFrame | None, updates: DataFrame) -> DataFra
     winners and the other columns come from one winner. This is a single
     aggregation keyed by ``tweet_id`` (``max`` over structs led by the batch
     stamp), so it combines map-side, does not depend on input order, and
-    merging the same rows again changes nothing.
+    merging the same rows again changes nothing. ``columns`` may name more than
+    the stored columns, if both tables have them.
     """
-    rows = updates.select(*STORED_COLUMNS)
+    others = [c for c in columns if c not in [*COUNTERS, "tweet_id"]]
+    rows = updates.select(*columns)
     if current is not None:
-        rows = current.select(*STORED_COLUMNS).unionByName(rows)
+        rows = current.select(*columns).unionByName(rows)
     stamp = [F.col("batch_datetime").alias("_bdt"), F.col("batch_id").alias("_bid")]
     aggs = [F.max(F.struct(*stamp, F.col(c).alias("v"))).alias(f"_{c}") for c in COUNTERS]
-    aggs.append(F.max(F.struct(*stamp, *[F.col(c) for c in OTHER_COLUMNS])).alias("_w"))
+    aggs.append(F.max(F.struct(*stamp, *[F.col(c) for c in others])).alias("_w"))
     merged = rows.groupBy("tweet_id").agg(*aggs)
     out = {"tweet_id": F.col("tweet_id")}
     out.update({c: F.col(f"_{c}.v") for c in COUNTERS})
-    out.update({c: F.col(f"_w.{c}") for c in OTHER_COLUMNS})
-    return merged.select(*[out[c].alias(c) for c in STORED_COLUMNS])
+    out.update({c: F.col(f"_w.{c}") for c in others})
+    return merged.select(*[out[c].alias(c) for c in columns])
 
 
 # Posts are dealt over this many parts of the current table; a stored table depends on it.
@@ -41,7 +41,8 @@ PARTS = 256
 PART = "part"
 
 
-def _with_part(rows: DataFrame) -> DataFrame:
+def with_part(rows: DataFrame) -> DataFrame:
+    """Posts with the part of the table that each belongs to."""
     return rows.withColumn(PART, F.pmod(F.xxhash64("tweet_id"), F.lit(PARTS)).cast("int"))
 
 
@@ -74,10 +75,10 @@ def upsert_latest_posts(updates: DataFrame, path: str) -> None:
     those that hold a changed post are written; the same updates again write
     nothing.
     """
-    updates = _with_part(updates)
+    updates = with_part(updates)
     touched = [r[0] for r in updates.select(PART).distinct().collect()]
     current = _read_parts(updates.sparkSession, path, touched)
-    merged = materialize(_with_part(merge_latest_posts(current, updates)), "merged-posts")
+    merged = materialize(with_part(merge_latest_posts(current, updates)), "merged-posts")
     before = _digests(current)
     parts = [part for part, digest in _digests(merged).items() if digest != before.get(part)]
     if parts:

@@ -8,7 +8,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions import metrics as M
@@ -123,6 +123,12 @@ def _whole():
     return Window.partitionBy()
 
 
+def ordered(view: DataFrame, order: list[str | Column] | None = None, limit: int | None = None) -> DataFrame:
+    """``view`` sorted by the columns of ``order``, with at most ``limit`` rows."""
+    rows = view.orderBy(*order) if order else view
+    return rows if limit is None else rows.limit(limit)
+
+
 VIEWS = {
     "daily_tweet_summary": daily_tweet_summary,
     "hashtag_performance": hashtag_performance,
