@@ -41,9 +41,9 @@ PARTS = 256
 PART = "part"
 
 
-def with_part(rows: DataFrame) -> DataFrame:
+def with_part(rows: DataFrame, parts: int = PARTS) -> DataFrame:
     """Posts with the part of the table that each belongs to."""
-    return rows.withColumn(PART, F.pmod(F.xxhash64("tweet_id"), F.lit(PARTS)).cast("int"))
+    return rows.withColumn(PART, F.pmod(F.xxhash64("tweet_id"), F.lit(parts)).cast("int"))
 
 
 def read_latest_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 from postlake.loads import LOAD_ID, new_load_id
 from postlake.operators.merge import PART, merge_latest_posts, with_part
 from postlake.schema import STORED
-from postlake.session import materialize, path_exists
+from postlake.session import path_exists
 
+# A month of posts falls in every part, so few parts do; a large part has several files.
+PARTS = 32
 _VERSIONS = "_versions"
 _COMMIT = f"version long, label string, digest string, {LOAD_ID} string, parts array<int>, shape string"
 
@@ -68,16 +70,15 @@ def commit_posts(updates: DataFrame, path: str, label: str) -> int | None:
         return None
     known = _shape(commits[-1]) if commits else STORED
     shape = T.StructType([*known.fields, *(f for f in updates.schema.fields if f.name not in known.names)])
-    parts = sorted(r[0] for r in with_part(updates).select(PART).distinct().collect())
+    parts = sorted(r[0] for r in with_part(updates, PARTS).select(PART).distinct().collect())
     current = _read(spark, path, commits, set(parts))
 
     def filled(rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in shape))
 
-    merged = with_part(merge_latest_posts(filled(current), filled(updates), shape.names))
+    merged = with_part(merge_latest_posts(filled(current), filled(updates), shape.names), PARTS)
     load = new_load_id()
-    # The table that is read is the one that is added to, so the merged rows are stored first.
-    (materialize(merged, "new-version").withColumn(LOAD_ID, F.lit(load)).hint("rebalance", PART)
+    (merged.withColumn(LOAD_ID, F.lit(load)).hint("rebalance", PART)
      .write.mode("append").partitionBy(LOAD_ID, PART).parquet(path))
     version = commits[-1]["version"] + 1 if commits else 1
     note = spark.createDataFrame([(version, label, digest, load, parts, shape.json())], _COMMIT)
