@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+from pyspark.sql import functions as F
 
 from postlake.operators.restore import restore_from_backup
 from postlake.schema import FLAT_COLUMNS
@@ -38,6 +39,14 @@ def test_other_stores_get_the_same_rows(spark, scratch, monkeypatch):
         assert _rows(read_dated(spark, f"{scratch}/{by_batch}/tweets")) == _rows(flat)
 
 
+def test_whole_days_share_files(spark, scratch):
+    flat = _scattered(spark)
+    SK.write_dated(flat, scratch, by_batch=False)
+    assert len(glob.glob(f"{scratch}/tweets/2026/*/*/*.parquet")) == 20
+    assert _rows(read_dated(spark, f"{scratch}/tweets", "2026-06-03", "2026-06-04")) == _rows(
+        flat.where(F.substring("batch_datetime", 9, 2).isin("03", "04")))
+
+
 def test_restored_batches_are_small_files(spark, scratch):
     flat = _scattered(spark)
     SK.write_json_backup(flat, scratch)
