@@ -31,6 +31,13 @@ def _files(root, ending):
     return glob.glob(f"{root}/**/batch=*/*.{ending}", recursive=True)
 
 
+def test_json_copy_has_one_file_per_batch(spark, scratch):
+    flat = _scattered(spark)
+    SK.write_json_backup(flat, scratch)
+    assert len(_files(f"{scratch}/tweets-raw", "json")) == 40
+    assert _rows(read_dated(spark, f"{scratch}/tweets-raw", fmt="json")) == _rows(flat)
+
+
 def test_other_stores_get_the_same_rows(spark, scratch, monkeypatch):
     flat = _scattered(spark).where("batch_datetime < '2026-06-04'")
     monkeypatch.setattr(SK, "disk_folder", lambda *_: None)
