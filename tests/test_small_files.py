@@ -7,11 +7,12 @@ import glob
 from pyspark.sql import functions as F
 
 from postlake.operators.restore import restore_from_backup
+from postlake.plans.pipelines import etl_batch
 from postlake.schema import FLAT_COLUMNS
 from postlake.sinks import lake as SK
 from postlake.sources.lake import read_dated
 
-from .builders import posts
+from .builders import landed, posts, record
 
 
 def _rows(df):
@@ -61,3 +62,14 @@ def test_restored_batches_are_small_files(spark, scratch):
     assert restore_from_backup(spark, scratch).where("restored").count() == 12
     assert len(_files(f"{scratch}/tweets", "parquet")) == 40
     assert _rows(read_dated(spark, f"{scratch}/tweets")) == _rows(flat)
+
+
+def _landed(spark):
+    return landed(spark, {f"f{i}": [record(id=str(10**12 + i))] for i in range(3)})
+
+
+def test_batch_load_writes_small_files(spark, scratch):
+    objects = spark.createDataFrame([], "bucket string, object_key string, size_bytes long, last_modified timestamp, storage_class string")
+    run = etl_batch(_landed(spark), objects, scratch)
+    assert run.metrics.where("write_status = 'success'").count() == 3
+    assert len(_files(f"{scratch}/tweets", "parquet")) == len(_files(f"{scratch}/tweets-raw", "json")) == 3
