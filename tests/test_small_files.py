@@ -11,6 +11,7 @@ from postlake.plans.pipelines import etl_batch
 from postlake.schema import FLAT_COLUMNS
 from postlake.sinks import lake as SK
 from postlake.sources.lake import read_dated
+from postlake.streaming import jobs as ST
 
 from .builders import landed, posts, record
 
@@ -73,3 +74,9 @@ def test_batch_load_writes_small_files(spark, scratch):
     run = etl_batch(_landed(spark), objects, scratch)
     assert run.metrics.where("write_status = 'success'").count() == 3
     assert len(_files(f"{scratch}/tweets", "parquet")) == len(_files(f"{scratch}/tweets-raw", "json")) == 3
+
+
+def test_incremental_load_writes_small_files(spark, scratch):
+    _landed(spark).coalesce(1).write.parquet(f"{scratch}/in")
+    ST.start_incremental_load(ST.landed_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert len(_files(f"{scratch}/out/tweets", "parquet")) == ST.read_loaded(spark, f"{scratch}/out").count() == 3
