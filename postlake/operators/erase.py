@@ -50,6 +50,11 @@ def without_records(body: str | None, positions: list[int]) -> str | None:
     return "\n".join(line for i, line in enumerate(lines) if i not in gone)
 
 
+def _cut_bodies(body: Column, positions: Column) -> Column:
+    """:func:`without_records` without Arrow: Python gets 100 files at a time, not thousands of whole bodies."""
+    return F.udf(without_records, "string", useArrow=False)(body, positions)
+
+
 def _listed(value: Column, wanted: list[str]) -> Column:
     return F.coalesce(value.isin(wanted), F.lit(False))
 
@@ -72,7 +77,7 @@ def erase_from_raw(landed: DataFrame, root: str, user_ids: list[str], usernames:
     names_one = F.lit(False)
     for wanted in [*user_ids, *usernames]:
         names_one = names_one | F.coalesce(F.col("own").contains(wanted), F.lit(False))
-    cut = F.udf(without_records, "string", useArrow=True)(F.when(F.size("hits") > 0, F.col("own")), F.col("hits"))
+    cut = _cut_bodies(F.when(F.size("hits") > 0, F.col("own")), F.col("hits"))
     erased = F.when(F.col("readable"), F.size("hits")).cast("long")
     (files.select(*L.FILE_COLUMNS, F.coalesce(cut, "own").alias("body"), erased.alias("erased"), (F.col("n_records") - erased).alias("kept"),
                   F.when(~F.col("readable") & names_one, "set_aside").otherwise("kept").alias("place"))

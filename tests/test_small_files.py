@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from postlake.operators.erase import _cut_bodies
 from postlake.operators.restore import restore_from_backup
 from postlake.plans.pipelines import etl_batch
 from postlake.schema import FLAT_COLUMNS
@@ -80,3 +81,8 @@ def test_incremental_load_writes_small_files(spark, scratch):
     _landed(spark).coalesce(1).write.parquet(f"{scratch}/in")
     ST.start_incremental_load(ST.landed_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
     assert len(_files(f"{scratch}/out/tweets", "parquet")) == ST.read_loaded(spark, f"{scratch}/out").count() == 3
+
+
+def test_cut_bodies_reach_python_in_small_batches(spark):
+    plan = spark.range(1).select(_cut_bodies(F.lit("[1, 2]"), F.array(F.lit(0))))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
