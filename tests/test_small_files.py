@@ -34,6 +34,13 @@ def _files(root, ending):
     return glob.glob(f"{root}/**/batch=*/*.{ending}", recursive=True)
 
 
+def test_parquet_copy_has_one_file_per_batch(spark, scratch):
+    flat = _scattered(spark)
+    SK.write_dated(flat, scratch)
+    assert len(_files(f"{scratch}/tweets", "parquet")) == 40
+    assert _rows(read_dated(spark, f"{scratch}/tweets")) == _rows(flat)
+
+
 def test_json_copy_has_one_file_per_batch(spark, scratch):
     flat = _scattered(spark)
     SK.write_json_backup(flat, scratch)
