@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postlake.operators.erase import _cut_bodies
 from postlake.operators.restore import restore_from_backup
 from postlake.plans.pipelines import etl_batch
+from postlake.plans.staged import run_staged_load
 from postlake.schema import FLAT_COLUMNS
 from postlake.sinks import lake as SK
 from postlake.sources.lake import read_dated
@@ -90,6 +91,11 @@ def test_incremental_load_writes_small_files(spark, scratch):
     assert len(_files(f"{scratch}/out/tweets", "parquet")) == ST.read_loaded(spark, f"{scratch}/out").count() == 3
 
 
+def test_staged_load_lands_small_files(spark, scratch):
+    assert run_staged_load(_landed(spark), scratch).count() == 3
+    assert len(_files(f"{scratch}/raw", "txt")) == 3
+
+
 def test_cut_bodies_reach_python_in_small_batches(spark):
     plan = spark.range(1).select(_cut_bodies(F.lit("[1, 2]"), F.array(F.lit(0))))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
