@@ -11,7 +11,8 @@ from postlake.schema import COUNTERS, STORED, STORED_COLUMNS
 from postlake.session import materialize, path_exists
 
 
-def merge_latest_posts(current: DataFrame | None, updates: DataFrame, columns: list[str] = STORED_COLUMNS) -> DataFrame:
+def merge_latest_posts(current: DataFrame | None, updates: DataFrame, columns: list[str] = STORED_COLUMNS,
+                       parts: int | None = None) -> DataFrame:
     """Upsert ``updates`` into ``current``: one row per ``tweet_id``.
 
     The winning rows of a post are those with the greatest
@@ -21,6 +22,10 @@ def merge_latest_posts(current: DataFrame | None, updates: DataFrame, columns: l
     stamp), so it combines map-side, does not depend on input order, and
     merging the same rows again changes nothing. ``columns`` may name more than
     the stored columns, if both tables have them.
+
+    With ``parts``, the result also has each post's ``part`` and the posts of a
+    part lie together, ready to be written by part: rows move once, not once to
+    merge and once more to write.
     """
     others = [c for c in columns if c not in [*COUNTERS, "tweet_id"]]
     rows = updates.select(*columns)
@@ -29,11 +34,14 @@ def merge_latest_posts(current: DataFrame | None, updates: DataFrame, columns: l
     stamp = [F.col("batch_datetime").alias("_bdt"), F.col("batch_id").alias("_bid")]
     aggs = [F.max(F.struct(*stamp, F.col(c).alias("v"))).alias(f"_{c}") for c in COUNTERS]
     aggs.append(F.max(F.struct(*stamp, *[F.col(c) for c in others])).alias("_w"))
-    merged = rows.groupBy("tweet_id").agg(*aggs)
+    keys = ["tweet_id"]
+    if parts:
+        rows, keys = with_part(rows, parts).repartition(PART), [PART, "tweet_id"]
+    merged = rows.groupBy(*keys).agg(*aggs)
     out = {"tweet_id": F.col("tweet_id")}
     out.update({c: F.col(f"_{c}.v") for c in COUNTERS})
     out.update({c: F.col(f"_w.{c}") for c in others})
-    return merged.select(*[out[c].alias(c) for c in columns])
+    return merged.select(*[out[c].alias(c) for c in columns], *keys[:-1])
 
 
 # Posts are dealt over this many parts of the current table; a stored table depends on it.

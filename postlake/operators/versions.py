@@ -24,7 +24,7 @@ from postlake.operators.merge import PART, merge_latest_posts, with_part
 from postlake.schema import STORED
 from postlake.session import path_exists
 
-# A month of posts falls in every part, so few parts do; a large part has several files.
+# A month of posts falls in every part, so few parts do.
 PARTS = 32
 _VERSIONS = "_versions"
 _COMMIT = f"version long, label string, digest string, {LOAD_ID} string, parts array<int>, shape string"
@@ -76,9 +76,9 @@ def commit_posts(updates: DataFrame, path: str, label: str) -> int | None:
     def filled(rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in shape))
 
-    merged = with_part(merge_latest_posts(filled(current), filled(updates), shape.names), PARTS)
+    merged = merge_latest_posts(filled(current), filled(updates), shape.names, PARTS)
     load = new_load_id()
-    (merged.withColumn(LOAD_ID, F.lit(load)).hint("rebalance", PART)
+    (merged.withColumn(LOAD_ID, F.lit(load))
      .write.mode("append").partitionBy(LOAD_ID, PART).parquet(path))
     version = commits[-1]["version"] + 1 if commits else 1
     note = spark.createDataFrame([(version, label, digest, load, parts, shape.json())], _COMMIT)

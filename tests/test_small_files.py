@@ -7,6 +7,7 @@ import glob
 from pyspark.sql import functions as F
 
 from postlake.operators.erase import _cut_bodies
+from postlake.operators.merge import merge_latest_posts
 from postlake.operators.restore import restore_from_backup
 from postlake.plans.pipelines import etl_batch
 from postlake.plans.staged import run_staged_load
@@ -99,3 +100,10 @@ def test_staged_load_lands_small_files(spark, scratch):
 def test_cut_bodies_reach_python_in_small_batches(spark):
     plan = spark.range(1).select(_cut_bodies(F.lit("[1, 2]"), F.array(F.lit(0))))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_merge_by_part_moves_rows_once(spark):
+    table = posts(spark, [{"tweet_id": str(i % 7), "like_count": i, "batch_id": f"{i:032x}"} for i in range(20)])
+    merged = merge_latest_posts(table, table, parts=4)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert _rows(merged) == _rows(merge_latest_posts(None, table))
