@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import glob
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlake.operators.erase import _cut_bodies
@@ -50,6 +52,34 @@ def test_json_copy_has_one_file_per_batch(spark, scratch):
     assert _rows(read_dated(spark, f"{scratch}/tweets-raw", fmt="json")) == _rows(flat)
 
 
+@pytest.mark.parametrize("write, zone, fmt", [(SK.write_json_backup, "tweets-raw", "json"), (SK.write_dated, "tweets", "parquet")])
+def test_batch_files_are_not_listed_on_the_driver(spark, scratch, write, zone, fmt):
+    flat = _scattered(spark)
+    write(flat, scratch)
+    rows = read_dated(spark, f"{scratch}/{zone}", "2026-06-03", "2026-06-09", fmt)
+    assert not [f for f in rows.inputFiles() if "batch=" in f]
+    by_spark = read_dated(spark, f"{scratch}/{zone}", "2026-06-03", "2026-06-09", fmt, by_batch=False)
+    assert rows.schema == by_spark.schema
+    assert sorted(rows.collect(), key=repr) == sorted(by_spark.collect(), key=repr)
+    assert rows.count() == 56
+
+
+def test_files_of_other_tools_are_read_alike(spark, scratch):
+    """No notes of loads, columns missing or of a smaller type, blank lines, and a file that is still being written."""
+    flat = _scattered(spark).withColumn("like_count", F.lit(7))
+    flat.drop("hashtags").coalesce(1).write.parquet(f"{scratch}/tweets/2026/06/01")
+    flat.coalesce(1).write.parquet(f"{scratch}/tweets/2026/06/02")
+    os.makedirs(f"{scratch}/json/2026/06/01")
+    for name in ["a.json", ".b.json"]:
+        with open(f"{scratch}/json/2026/06/01/{name}", "w") as file:
+            file.write('\n{"tweet_id": "1", "text": "é"}\n \n{"tweet_id": "2"')
+    rows = read_dated(spark, f"{scratch}/tweets")
+    assert rows.groupBy("day", "like_count").count().orderBy("day").collect() == [(1, 7, 160), (2, 7, 160)]
+    assert rows.where("hashtags IS NULL AND day = 1").count() == 160
+    found = [sorted(read_dated(spark, f"{scratch}/json", fmt="json", by_batch=b).collect(), key=repr) for b in [True, False]]
+    assert found[0] == found[1] and len(found[0]) == 2
+
+
 def test_other_stores_get_the_same_rows(spark, scratch, monkeypatch):
     flat = _scattered(spark).where("batch_datetime < '2026-06-04'")
     monkeypatch.setattr(SK, "disk_folder", lambda *_: None)
