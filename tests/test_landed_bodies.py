@@ -2,8 +2,12 @@
 
 import json
 
-from postlake.plans import dashboard as D
+from pyspark.sql import functions as F
+
+from postlake.operators import flatten as FL
 from postlake.operators import validate as V
+from postlake.plans import dashboard as D
+from postlake.plans import pipelines as PL
 from postlake.sources import landed as L
 from tests.builders import landed, posts, record
 
@@ -40,3 +44,26 @@ def test_large_counters_do_not_overflow(spark):
 def test_year_zero_is_no_hour(spark):
     rows = posts(spark, [{"created_at": "0000-01-01T00:00:00.000Z"}, {"created_at": "2026-06-01T00:10:00.000Z"}])
     assert D.low_volume_hours(rows).count() == 1
+
+
+def test_files_of_one_row_group_are_dealt_out(spark, tmp_path):
+    landed(spark, {f"file {i}": [record()] for i in range(64)}).coalesce(1).write.parquet(f"{tmp_path}/files")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        files = spark.read.parquet(f"{tmp_path}/files")
+        assert files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert files.select(F.spark_partition_id()).distinct().count() == 1
+        parts = L.spread(files).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(parts) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in parts) == 64
+
+
+def test_a_load_stores_only_valid_posts_of_accepted_files(spark):
+    files = landed(spark, {"good": [*[record(id=f"{i}" * 12) for i in range(1, 5)], record(id="x")], "poor": [record(), record(id="x")], "cut": "[{"})
+    stored = PL.store_checks(PL.gated_checks(files))
+    assert "recs" not in stored.columns
+    assert {r.raw_key: r.posts and [p.pos for p in r.posts] for r in stored.collect()} == {"good": [0, 1, 2, 3], "poor": None, "cut": None}
+    wanted = FL.flatten_clean(files).where("raw_key = 'good'")
+    assert sorted(PL.flat_of_stored(stored).collect()) == sorted(wanted.collect())
