@@ -8,17 +8,15 @@ of its own output instead of adding a copy (see :mod:`postlake.loads`).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.functions import metrics as M
 from postlake.loads import LOAD_ID, add_load, current_rows
-from postlake.operators import flatten as FL
 from postlake.operators import quality as QY
 from postlake.plans import pipelines as PL
-from postlake.schema import FLAT, FLAT_COLUMNS, LANDED_FILES, STORED
+from postlake.schema import FLAT, LANDED_FILES, STORED
 from postlake.session import path_exists
 from postlake.sinks import lake as SK
 
@@ -104,12 +102,10 @@ def start_incremental_load(stream: DataFrame, out_root: str, checkpoint: str,
     partition of its own batch time.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        checks = PL.gated_checks(batch, min_rate).persist(StorageLevel.MEMORY_AND_DISK)
+        checks = PL.store_checks(PL.gated_checks(batch, min_rate))
         add_load(PL.report_of(checks).withColumn("epoch", F.lit(int(epoch))),
                  f"{out_root}/reports/quality_report", "epoch")
-        flat = SK.stage_by_date(PL.flat_recheck(
-            FL.flat_from_valid(PL.valid_of_accepted(checks)).select("raw_key", "pos", *FLAT_COLUMNS)))
-        checks.unpersist()
+        flat = SK.stage_by_date(PL.flat_of_stored(checks))
         if flat.isEmpty():
             return
         SK.write_dated_copies(flat, out_root)
