@@ -52,6 +52,23 @@ def test_json_copy_has_one_file_per_batch(spark, scratch):
     assert _rows(read_dated(spark, f"{scratch}/tweets-raw", fmt="json")) == _rows(flat)
 
 
+@pytest.mark.parametrize("by_batch", [True, False])
+def test_reading_a_large_zone_moves_no_posts(spark, scratch, by_batch):
+    flat = _scattered(spark)
+    SK.write_dated(flat, scratch, by_batch)
+    again = flat.where(F.col("batch_id") == f"{7:032x}").withColumn("text", F.lit("written again"))
+    SK.write_dated(again, scratch, by_batch)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if there were too many batches to send their list to every task
+    try:
+        rows = read_dated(spark, f"{scratch}/tweets", by_batch=by_batch)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert _rows(rows) == _rows(flat.where(F.col("batch_id") != f"{7:032x}").union(again))
+    finally:
+        spark.conf.set(limit, before)
+
+
 @pytest.mark.parametrize("write, zone, fmt", [(SK.write_json_backup, "tweets-raw", "json"), (SK.write_dated, "tweets", "parquet")])
 def test_batch_files_are_not_listed_on_the_driver(spark, scratch, write, zone, fmt):
     flat = _scattered(spark)
